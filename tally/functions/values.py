@@ -64,7 +64,7 @@ def is_missing_token(value: Column | str) -> Column:
 
 def trimmed(value: Column | str) -> Column:
     """The text with leading and trailing white space removed."""
-    return F.regexp_replace(_col(value), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(value), r"(?U)^\s+|\s+$", "")
 
 
 def normalized_code(value: Column | str) -> Column:
