@@ -274,12 +274,16 @@ def crawl_run_summary(crawl_runs: DataFrame, station_pages: DataFrame, roots: Da
 
 
 class Crawl:
-    """The shared steps of the station jobs over one table folder, built lazily."""
+    """The shared steps of the station jobs, built lazily from the crawl tables."""
 
-    def __init__(self, spark, folder: str):
+    @classmethod
+    def of_folder(cls, spark, folder: str) -> "Crawl":
         t = TableFolder(spark, folder)
-        self.crawl_runs = t.crawl_runs
-        self.station_pages = t.station_pages
+        return cls(t.crawl_runs, t.station_pages)
+
+    def __init__(self, crawl_runs: DataFrame, station_pages: DataFrame | None = None):
+        self.crawl_runs = crawl_runs
+        self.station_pages = station_pages
         self._roots = None
         self._latest = None
         self._facets = None
@@ -326,44 +330,44 @@ class Crawl:
 
 
 def crawl_root_resolution_job(spark, folder: str) -> DataFrame:
-    return Crawl(spark, folder).roots
+    return Crawl.of_folder(spark, folder).roots
 
 
 def latest_station_pages_job(spark, folder: str) -> DataFrame:
-    return latest_station_pages(Crawl(spark, folder).latest)
+    return latest_station_pages(Crawl.of_folder(spark, folder).latest)
 
 
 def page_counts_job(spark, folder: str) -> DataFrame:
-    return page_counts(Crawl(spark, folder).facts)
+    return page_counts(Crawl.of_folder(spark, folder).facts)
 
 
 def facet_catalog_job(spark, folder: str) -> DataFrame:
-    return Crawl(spark, folder).facets
+    return Crawl.of_folder(spark, folder).facets
 
 
 def city_catalog_job(spark, folder: str) -> DataFrame:
-    return Crawl(spark, folder).cities
+    return Crawl.of_folder(spark, folder).cities
 
 
 def crawl_request_frontier_job(spark, folder: str) -> DataFrame:
-    c = Crawl(spark, folder)
+    c = Crawl.of_folder(spark, folder)
     return crawl_request_frontier(c.latest, c.facets, c.cities, c.runs)
 
 
 def missing_page_requests_job(spark, folder: str) -> DataFrame:
-    c = Crawl(spark, folder)
+    c = Crawl.of_folder(spark, folder)
     return missing_page_requests(crawl_request_frontier(c.latest, c.facets, c.cities, c.runs), c.latest)
 
 
 def page_parse_failures_job(spark, folder: str) -> DataFrame:
-    return page_parse_failures(Crawl(spark, folder).latest)
+    return page_parse_failures(Crawl.of_folder(spark, folder).latest)
 
 
 def failed_fetches_job(spark, folder: str) -> DataFrame:
-    c = Crawl(spark, folder)
+    c = Crawl.of_folder(spark, folder)
     return failed_fetches(c.facts, c.roots)
 
 
 def crawl_run_summary_job(spark, folder: str) -> DataFrame:
-    c = Crawl(spark, folder)
+    c = Crawl.of_folder(spark, folder)
     return crawl_run_summary(c.crawl_runs, c.station_pages, c.roots)
