@@ -36,6 +36,7 @@ from tally.functions.values import (
 from tally.operators.aggregates import sum_over_bands
 from tally.operators.lineage import materialize
 from tally.plans.regions import with_clean_state, with_region
+from tally.sources.csv import write_indexed_csv
 from tally.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
@@ -45,14 +46,21 @@ log = logging.getLogger(__name__)
 DEFAULT_AS_OF = dt.date(2021, 3, 15)
 
 FLAG_KEYS = ("TP_SEXO", "REGIAO")
+# Written row order of the reports (ascending, nulls first): the flag variant
+# by region then sex, the band variant by sex then region.
+FLAG_REPORT_ORDER = ("REGIAO", "TP_SEXO")
+CUMULATIVE_REPORT_ORDER = ("TP_SEXO", "REGIAO")
 BAND_KEYS = ("TP_SEXO", "FAIXA_ETARIA", "REGIAO")
 
 
 def _flag_sums(rows: DataFrame, keys, age: Column, total: bool = False) -> DataFrame:
-    aggs = [F.sum(v).alias(k) for k, v in threshold_flags(age).items()]
+    """Flag sums per key. The age is projected once; the five flags then read
+    the projected column instead of re-parsing the date for each flag."""
+    aged = rows.select(*keys, age.alias("_age"))
+    aggs = [F.sum(v).alias(k) for k, v in threshold_flags("_age").items()]
     if total:
         aggs.append(F.count(F.lit(1)).alias("TOTAL"))
-    return rows.groupBy(*keys).agg(*aggs)
+    return aged.groupBy(*keys).agg(*aggs)
 
 
 def _resum(df: DataFrame, keys, measures) -> DataFrame:
@@ -66,16 +74,19 @@ def coverage_by_flags(beneficiaries: DataFrame, state_regions: DataFrame, as_of=
     """Cumulative age counts per sex and macro-region, flag variant.
 
     Every row counts; a row without a readable date adds five zeros but
-    still makes its (sex, region) group exist. Sorted by region, then sex,
-    nulls first.
+    still makes its (sex, region) group exist. Only the three columns used
+    are read. :data:`FLAG_REPORT_ORDER` is the order of the written report.
     """
     rows = beneficiaries.select("TP_SEXO", "DT_NASCIMENTO", "SG_UF")
     age = age_by_days(strict_date("DT_NASCIMENTO"), as_of)
     partial = _flag_sums(rows, ["TP_SEXO", "SG_UF"], age)
     report = _resum(with_region(partial, state_regions), FLAG_KEYS, FLAG_COLUMNS)
-    return report.select(*FLAG_KEYS, *FLAG_COLUMNS).orderBy(
-        F.asc_nulls_first("REGIAO"), F.asc_nulls_first("TP_SEXO")
-    )
+    return report.select(*FLAG_KEYS, *FLAG_COLUMNS)
+
+
+def write_flag_report(report: DataFrame, path: str) -> None:
+    """Write a flag-variant report as CSV with a leading 0-based row number, region then sex."""
+    write_indexed_csv(report, path, [F.asc_nulls_first(c) for c in FLAG_REPORT_ORDER])
 
 
 def coverage_flags_active(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -201,7 +212,12 @@ def coverage_by_band(beneficiaries: DataFrame, state_regions: DataFrame, as_of=D
 def cumulative_from_bands(long_table: DataFrame) -> DataFrame:
     """Roll a band table up into cumulative columns; a column with no row is null."""
     wide = sum_over_bands(long_table, ["TP_SEXO", "REGIAO"], "FAIXA_ETARIA", "QTD_PESSOAS", band_sets())
-    return wide.select("TP_SEXO", "REGIAO", *CUMULATIVE_COLUMNS).orderBy("TP_SEXO", "REGIAO")
+    return wide.select("TP_SEXO", "REGIAO", *CUMULATIVE_COLUMNS)
+
+
+def write_cumulative_report(report: DataFrame, path: str) -> None:
+    """Write a band-variant cumulative report as CSV with a leading row number, sex then region."""
+    write_indexed_csv(report, path, [F.asc_nulls_first(c) for c in CUMULATIVE_REPORT_ORDER])
 
 
 def coverage_cumulative(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -244,6 +260,8 @@ def merge_partial_counts(beneficiaries: DataFrame, state_regions: DataFrame, as_
 __all__ = [
     "DEFAULT_AS_OF",
     "coverage_by_flags",
+    "write_flag_report",
+    "write_cumulative_report",
     "coverage_flags_active",
     "coverage_by_month",
     "coverage_by_carrier",
