@@ -1,9 +1,12 @@
 """Run one report job from the shell.
 
-    python -m tally <job> <table-folder> [--out PATH] [--format csv|parquet] [--master local[*]]
+    python -m tally <job> <table-folder> [--out PATH] [--format csv|parquet]
+                    [--master local[*]] [--checkpoint-dir SHARED_FOLDER]
 
 Without ``--out`` the first rows are printed. ``python -m tally --list``
-lists the jobs.
+lists the jobs. Jobs that checkpoint or stage tables write under the shared
+folder named by ``spark.checkpoint.dir`` (or ``--checkpoint-dir``); only a
+local master falls back to a fresh temporary folder.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ def main(argv=None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
     parser.add_argument("--master", default=None)
+    parser.add_argument("--checkpoint-dir", default=None)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -35,9 +39,15 @@ def main(argv=None) -> int:
     builder = SparkSession.builder.appName(f"tally-{args.job}").config("spark.ui.enabled", "false")
     if args.master:
         builder = builder.master(args.master)
+    if args.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
     spark = builder.getOrCreate()
     if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tally-checkpoints-"))
+        if not spark.sparkContext.master.startswith("local"):
+            parser.error("set spark.checkpoint.dir or --checkpoint-dir to a folder every executor can reach")
+        folder = tempfile.mkdtemp(prefix="tally-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
     df = JOBS[args.job](spark, args.folder)
     if args.out:
         if args.format == "csv":

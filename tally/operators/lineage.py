@@ -23,7 +23,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a DataFrame reading the stored result."""
     spark = df.sparkSession
-    if checkpoint_dir(spark):
+    folder = checkpoint_dir(spark)
+    if folder:
+        sc = spark.sparkContext
+        # DataFrame.checkpoint writes to the context's folder, which a setting
+        # made after the context started does not update.
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
