@@ -115,7 +115,10 @@ def merge_lines(spark: SparkSession, table_path: str, batch: DataFrame) -> DataF
     row and the batch wins. Only partitions (files) present in the batch are
     rewritten, so applying the same batch twice changes nothing. The merged
     rows are checkpointed before the write, so the write never reads the
-    partitions it replaces.
+    partitions it replaces. They are rebalanced by file first: adaptive
+    execution packs each file's lines into as few tasks as their size needs
+    (one output file per file partition when small) and splits a file that
+    holds a large share of all lines across several tasks.
     """
     if not checkpoint_dir(spark):
         raise RuntimeError("merge_lines needs spark.checkpoint.dir to stage merged rows")
@@ -127,7 +130,7 @@ def merge_lines(spark: SparkSession, table_path: str, batch: DataFrame) -> DataF
         merged = latest_lines(stored.unionByName(incoming))
     else:
         merged = incoming
-    merged = merged.checkpoint(eager=True)
+    merged = merged.hint("rebalance", "source_file").checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
