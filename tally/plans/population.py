@@ -105,6 +105,7 @@ def monthly_region_trend(beneficiaries: DataFrame, state_regions: DataFrame) ->
     per_region = with_region(per_state, state_regions).groupBy("ref_month", "REGIAO").agg(
         F.sum("rows").alias("rows")
     )
+    # One row per month and region after the aggregation, so a window over all rows stays small.
     per_region = per_region.withColumn("_first", F.min("ref_month").over(Window.partitionBy()))
     current = per_region.where(F.col("rows") > 0)
     previous = current.select(
@@ -145,6 +146,7 @@ def beneficiary_churn(beneficiaries: DataFrame) -> DataFrame:
         F.count_if((F.col("now") == 1) & (F.col("before") == 0)).alias("joining"),
     )
     months = beneficiaries.select("ref_month").distinct()
+    # One row per distinct month, so a window over all rows stays small.
     months = months.withColumn("_first", F.min("ref_month").over(Window.partitionBy())).where(
         F.col("ref_month") != F.col("_first")
     )
