@@ -21,6 +21,7 @@ JOBS = {
     "coverage_cumulative": coverage.coverage_cumulative_job,
     "coverage_cumulative_skip_bad_dates": coverage.coverage_cumulative_skip_bad_dates_job,
     "merge_partial_counts": coverage.merge_partial_counts_job,
+    "coverage_band_by_month": coverage.coverage_band_by_month_job,
     "beneficiary_ingest": ingest.beneficiary_ingest_job,
     "beneficiary_quarantine": ingest.beneficiary_quarantine_job,
     "beneficiary_upsert": ingest.beneficiary_upsert_job,
@@ -44,6 +45,7 @@ JOBS = {
     "monthly_region_trend": population.monthly_region_trend_job,
     "beneficiary_churn": population.beneficiary_churn_job,
     "age_pyramid": population.age_pyramid_job,
+    "active_persons_by_carrier_month": population.active_persons_by_carrier_month_job,
     "crawl_root_resolution": crawl.crawl_root_resolution_job,
     "latest_station_pages": crawl.latest_station_pages_job,
     "page_counts": crawl.page_counts_job,

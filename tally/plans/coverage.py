@@ -247,6 +247,17 @@ def coverage_cumulative_skip_bad_dates(
     return report, skipped
 
 
+def coverage_band_by_month(beneficiaries: DataFrame, state_regions: DataFrame) -> DataFrame:
+    """Band-variant rows per extract month, sex, band and region, ages on the month's last day.
+
+    Rows with an unreadable birth date are left out, so months can be
+    trended even when one month's file carries a bad date.
+    """
+    partials = band_partials(beneficiaries, as_of=month_end("ref_month"), per=("ref_month",), on_bad_date="skip")
+    regioned = with_region(partials, state_regions, keep_unknown=True)
+    return regioned.groupBy("ref_month", *BAND_KEYS).agg(F.sum("QTD_PESSOAS").alias("QTD_PESSOAS"))
+
+
 def merge_partial_counts(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One band-variant partial count table per extract file, folded into one.
 
@@ -274,6 +285,7 @@ __all__ = [
     "cumulative_from_bands",
     "coverage_cumulative",
     "coverage_cumulative_skip_bad_dates",
+    "coverage_band_by_month",
     "merge_partial_counts",
 ]
 
@@ -336,3 +348,8 @@ def coverage_cumulative_skip_bad_dates_job(spark, folder: str) -> DataFrame:
 def merge_partial_counts_job(spark, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return merge_partial_counts(t.beneficiaries, t.state_regions)
+
+
+def coverage_band_by_month_job(spark, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return coverage_band_by_month(t.beneficiaries, t.state_regions)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tally.functions.dates import age_calendar, shift_month, strict_date
 from tally.functions.values import SEX_CODES, normalized_sex
 from tally.operators.aggregates import top_k_per_group
+from tally.operators.joins import lookup_join
 from tally.plans.coverage import DEFAULT_AS_OF
 from tally.plans.regions import with_clean_state, with_region
 from tally.sources.tables import TableFolder
@@ -156,6 +157,23 @@ def beneficiary_churn(beneficiaries: DataFrame) -> DataFrame:
     )
 
 
+def active_persons_by_carrier_month(beneficiaries: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Distinct active people and active rows per extract month and carrier, with its registered name.
+
+    People are counted in two steps (per person, then per carrier), so a
+    carrier holding a large share of all rows is spread over many tasks in
+    the first step and reaches the second as one partial row per task.
+    """
+    active = beneficiaries.where(F.col("TP_SITUACAO") == "ATIVO")
+    per_person = active.groupBy("ref_month", "CD_OPERADORA", "ID_BENEFICIARIO").agg(F.count(F.lit(1)).alias("_rows"))
+    per_carrier = per_person.groupBy("ref_month", "CD_OPERADORA").agg(
+        F.count(F.lit(1)).alias("persons"), F.sum("_rows").alias("rows")
+    )
+    names = carriers.select("CD_OPERADORA", "NM_RAZAO_SOCIAL")
+    named = lookup_join(per_carrier, names, "CD_OPERADORA", "left")
+    return named.select("ref_month", "CD_OPERADORA", "NM_RAZAO_SOCIAL", "persons", "rows")
+
+
 def age_pyramid(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rows per macro-region, sex (F or M) and five-year age group (-5 below 0, 100 at 100+)."""
     birth = strict_date("DT_NASCIMENTO")
@@ -202,3 +220,8 @@ def beneficiary_churn_job(spark, folder: str) -> DataFrame:
 def age_pyramid_job(spark, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return age_pyramid(t.beneficiaries, t.state_regions)
+
+
+def active_persons_by_carrier_month_job(spark, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return active_persons_by_carrier_month(t.beneficiaries, t.carriers)

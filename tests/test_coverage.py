@@ -141,3 +141,24 @@ def test_written_flag_report_has_row_numbers_in_order(spark, state_regions):
     regions = [line.split(",")[2] for line in lines[1:]]
     assert regions == sorted(regions)
     assert [int(line.split(",")[0]) for line in lines[1:]] == list(range(len(lines) - 1))
+
+
+def test_band_by_month_ages_on_each_month_end(spark, state_regions):
+    # Invented rows: (ref_month, sex, birth date text, state).
+    rows = [
+        ("202102", "F", "29/02/2000", "SP"),  # 28/02/2021 comes before the birthday: 20, band 19-45
+        ("202103", "F", "29/02/2000", "SP"),  # 31/03/2021: 21
+        ("202102", "M", "28/02/2003", "RS"),  # birthday on the month end: 18, band 18-
+        ("202102", "M", "01/03/2003", "RS"),  # one day short of 18: 17, band 18-
+        ("202102", "M", "1/3/1940", "XX"),    # unpadded date, unknown state kept as its region
+        ("202102", "M", "31/02/1990", "SP"),  # not a calendar date: left out
+        ("202102", "NA", "01/01/1990", "SP"),  # null token: dropped
+    ]
+    df = spark.createDataFrame(rows, "ref_month string, TP_SEXO string, DT_NASCIMENTO string, SG_UF string")
+    got = {tuple(r[:4]): r["QTD_PESSOAS"] for r in cov.coverage_band_by_month(df, state_regions).collect()}
+    assert got == {
+        ("202102", "F", "19-45", "Sudeste"): 1,
+        ("202103", "F", "19-45", "Sudeste"): 1,
+        ("202102", "M", "18-", "Sul"): 2,
+        ("202102", "M", "61-80", "XX"): 1,
+    }
