@@ -18,6 +18,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 from tally.jobs import JOBS
+from tally.session import apply_scale_settings
 from tally.sources.csv import write_csv
 
 
@@ -29,6 +30,8 @@ def main(argv=None) -> int:
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None)
+    parser.add_argument("--keep-settings", action="store_true",
+                        help="keep the session's shuffle and split settings instead of sizing them to the input")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -48,6 +51,8 @@ def main(argv=None) -> int:
         folder = tempfile.mkdtemp(prefix="tally-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
+    if not args.keep_settings:
+        apply_scale_settings(spark, args.folder)
     df = JOBS[args.job](spark, args.folder)
     if args.out:
         if args.format == "csv":

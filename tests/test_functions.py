@@ -187,3 +187,30 @@ def test_form_body_defaults_and_encoding(spark):
 def test_name_key(spark):
     rows = one_col(spark, ["São  Paulo ", "SAO PAULO", "Belrubamu d'Oeste", "Cacatéran"]).select(name_key("v").alias("k")).collect()
     assert [r["k"] for r in rows] == ["SAO PAULO", "SAO PAULO", "BELRUBAMU D'OESTE", "CACATERAN"]
+
+
+def test_scale_settings_grow_with_input_and_stay_bounded():
+    from tally.session import MAX_SHUFFLE_PARTITIONS, scale_settings
+
+    small = scale_settings(45 * 1024 * 1024, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    tb = 1024 ** 4
+    large = scale_settings(100 * tb, cores=8000)
+    assert int(large["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    mid = scale_settings(10 * tb, cores=800)
+    assert int(mid["spark.sql.shuffle.partitions"]) == 20480
+    assert all(s["spark.sql.adaptive.enabled"] == "true" for s in (small, mid, large))
+
+
+def test_apply_scale_settings_reads_the_folder_size(spark):
+    import os
+
+    from tally.session import apply_scale_settings
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        got = apply_scale_settings(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+        assert int(got["spark.sql.shuffle.partitions"]) >= 2
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == got["spark.sql.files.maxPartitionBytes"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
