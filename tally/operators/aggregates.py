@@ -107,9 +107,14 @@ def top_k_per_group(df: DataFrame, partition_by, order_by, k: int, rank: str = "
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
 
 
-def latest_per_key(df: DataFrame, keys, order_by) -> DataFrame:
-    """The first row of each key in the given order (e.g. latest load first)."""
-    from pyspark.sql import Window
+def latest_per_key(df: DataFrame, keys, latest_by: str) -> DataFrame:
+    """One row per key: the row with the greatest ``latest_by`` (rows tied on it must be copies).
 
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    An aggregation rather than a window: every task first keeps one row per
+    key, so a key with a great many copies reaches the shuffle as one row per
+    task instead of landing whole in one task.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(latest_by)).alias("_latest"))
+    return best.select(*keys, "_latest.*").select(*df.columns)

@@ -58,13 +58,22 @@ REASONS = ("sex", "birth_date", "state", "carrier")
 
 def latest_lines(rows: DataFrame) -> DataFrame:
     """One row per (file, line): the copy with the latest ``loaded_at``."""
-    return latest_per_key(rows, LINE_KEY, [F.desc("loaded_at")])
+    return latest_per_key(rows, LINE_KEY, "loaded_at")
 
 
-def beneficiary_ingest(beneficiaries: DataFrame) -> DataFrame:
-    """Deduplicated extract lines, values as written, plus the strict ``BIRTH_DATE``."""
-    lines = latest_lines(beneficiaries.select(*EXTRACT_COLUMNS))
-    return lines.select(*EXTRACT_COLUMNS, strict_date("DT_NASCIMENTO").alias("BIRTH_DATE"))
+# Columns the validation of the quarantine reads.
+QUARANTINE_INPUT = ("source_file", "line_no", "loaded_at", "ref_month", "TP_SEXO", "DT_NASCIMENTO", "SG_UF",
+                    "CD_OPERADORA")
+
+
+def beneficiary_ingest(beneficiaries: DataFrame, columns=EXTRACT_COLUMNS) -> DataFrame:
+    """Deduplicated extract lines, values as written, plus the strict ``BIRTH_DATE``.
+
+    ``columns`` (file, line, load time and birth date included) narrows what
+    is deduplicated, and so what is read, when a caller needs fewer columns.
+    """
+    lines = latest_lines(beneficiaries.select(*columns))
+    return lines.select(*columns, strict_date("DT_NASCIMENTO").alias("BIRTH_DATE"))
 
 
 def beneficiary_quarantine(lines: DataFrame, carriers: DataFrame, state_regions: DataFrame) -> DataFrame:
@@ -181,7 +190,7 @@ def beneficiary_ingest_job(spark, folder: str) -> DataFrame:
 
 def beneficiary_quarantine_job(spark, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
-    return beneficiary_quarantine(beneficiary_ingest(t.beneficiaries), t.carriers, t.state_regions)
+    return beneficiary_quarantine(beneficiary_ingest(t.beneficiaries, QUARANTINE_INPUT), t.carriers, t.state_regions)
 
 
 def beneficiary_upsert_job(spark, folder: str) -> DataFrame:
