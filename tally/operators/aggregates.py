@@ -108,7 +108,12 @@ def top_k_per_group(df: DataFrame, partition_by, order_by, k: int, rank: str = "
 
 
 def latest_per_key(df: DataFrame, keys, order_by) -> DataFrame:
-    """The first row of each key in the given order (e.g. latest load first)."""
+    """The first row of each key in the given order (e.g. latest load first).
+
+    Spark plans the ``row_number() == 1`` filter as a group limit that also
+    runs in every task before the shuffle, so a key with a great many copies
+    reaches the shuffle as one row per task, never whole.
+    """
     from pyspark.sql import Window
 
     w = Window.partitionBy(*keys).orderBy(*order_by)

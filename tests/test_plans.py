@@ -83,3 +83,13 @@ def test_reports_do_not_depend_on_input_partitioning(spark, tables, parts):
     assert spark_rows(coverage.coverage_by_flags(shuffled, tables.state_regions)) == base
     churn = spark_rows(population.beneficiary_churn(rows))
     assert spark_rows(population.beneficiary_churn(shuffled)) == churn
+
+
+def test_line_dedup_keeps_one_row_per_line_before_the_shuffle(tables):
+    from tally.plans.ingest import beneficiary_ingest
+
+    lines = _plan(beneficiary_ingest(tables.beneficiaries)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(source_file" in line)
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit [source_file" in line and "Partial" in line]
+    # Lower in the printed tree means earlier in execution: the partial limit feeds the shuffle.
+    assert partial and partial[0] > exchange
