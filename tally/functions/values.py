@@ -82,3 +82,18 @@ def file_state(source_file: Column | str) -> Column:
     """State code in an extract file name: the text between the 2nd and 3rd underscore."""
     parts = F.split(_col(source_file), "_")
     return F.when(F.size(parts) >= 4, F.element_at(parts, 3))
+
+
+def lookup_or_null(value: Column | str, mapping: dict[str, str]) -> Column:
+    """The mapped value of an exactly matching key; any other key (null included) gives null.
+
+    For mappings written in code (a handful of literals). Mappings that live
+    in a table are joined instead, after aggregation (see ``plans.regions``).
+    """
+    pairs = [F.lit(x) for kv in sorted(mapping.items()) for x in kv]
+    return F.try_element_at(F.create_map(*pairs), _col(value)) if pairs else F.lit(None).cast("string")
+
+
+def lookup_or_self(value: Column | str, mapping: dict[str, str]) -> Column:
+    """The mapped value of an exactly matching key; any other value is kept as written."""
+    return F.coalesce(lookup_or_null(value, mapping), _col(value))

@@ -214,3 +214,15 @@ def test_apply_scale_settings_reads_the_folder_size(spark):
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == got["spark.sql.files.maxPartitionBytes"]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_literal_lookups(spark):
+    from tally.functions.values import lookup_or_null, lookup_or_self
+
+    mapping = {"SP": "Sudeste", "RS": "Sul"}
+    df = spark.createDataFrame([("SP",), ("sp",), ("XX",), (None,), ("RS",)], "uf string")
+    rows = df.select(lookup_or_null("uf", mapping).alias("n"), lookup_or_self("uf", mapping).alias("s")).collect()
+    assert [(r["n"], r["s"]) for r in rows] == [
+        ("Sudeste", "Sudeste"), (None, "sp"), (None, "XX"), (None, None), ("Sul", "Sul"),
+    ]
+    assert df.select(lookup_or_null("uf", {}).alias("n")).where("n is not null").count() == 0
