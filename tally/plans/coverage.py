@@ -151,9 +151,10 @@ def coverage_by_state_active_persons(beneficiaries: DataFrame, state_regions: Da
     A person's age (per cleaned state) comes from the least readable birth
     date among its rows, taken on the last day of the month.
     """
-    latest = beneficiaries.agg(F.max("ref_month").alias("ref_month"))
-    # A global aggregate has exactly one row, so broadcasting it is bounded.
-    rows = beneficiaries.where(F.col("TP_SITUACAO") == "ATIVO").join(F.broadcast(latest), "ref_month")
+    # The latest month as a scalar subquery: on a table partitioned by month
+    # the scan then reads that month's partition only.
+    latest = beneficiaries.select(F.max("ref_month")).scalar()
+    rows = beneficiaries.where((F.col("TP_SITUACAO") == "ATIVO") & (F.col("ref_month") == latest))
     rows = rows.select("ref_month", "ID_BENEFICIARIO", "SG_UF", strict_date("DT_NASCIMENTO").alias("birth"))
     per_state = rows.groupBy("ref_month", "ID_BENEFICIARIO", "SG_UF").agg(F.min("birth").alias("birth"))
     cleaned = with_clean_state(per_state, state_regions)

@@ -93,3 +93,14 @@ def test_line_dedup_keeps_one_row_per_line_before_the_shuffle(tables):
     partial = [i for i, line in enumerate(lines) if "WindowGroupLimit [source_file" in line and "Partial" in line]
     # Lower in the printed tree means earlier in execution: the partial limit feeds the shuffle.
     assert partial and partial[0] > exchange
+
+
+def test_latest_month_jobs_prune_a_month_partitioned_table(spark, tables):
+    from tests.helpers import scratch_dir
+
+    folder = scratch_dir() + "/by-month"
+    tables.beneficiaries.write.partitionBy("ref_month").parquet(f"{folder}/beneficiaries.parquet")
+    partitioned = spark.read.parquet(f"{folder}/beneficiaries.parquet")
+    plan = _plan(coverage.coverage_by_state_active_persons(partitioned, tables.state_regions))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "TP_SITUACAO" in line]
+    assert scans and all(re.search(r"PartitionFilters: \[[^\]]*ref_month#\d+ = Subquery", s) for s in scans)
