@@ -38,9 +38,9 @@ def snapshot_writer(output_path: str, report: Callable[[DataFrame], DataFrame]):
 def latest_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
     """The report as written by the most recent micro-batch."""
     snaps = spark.read.parquet(output_path)
-    last = snaps.agg(F.max("batch").alias("batch"))
-    # A global aggregate has exactly one row, so broadcasting it is bounded.
-    return snaps.join(F.broadcast(last), "batch").drop("batch")
+    # The greatest batch as a scalar subquery: the scan reads that snapshot's partition only.
+    last = snaps.select(F.max("batch")).scalar()
+    return snaps.where(F.col("batch") == last).drop("batch")
 
 
 def start_stream(partials: DataFrame, output_path: str, checkpoint_path: str,
