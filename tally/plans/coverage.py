@@ -156,8 +156,9 @@ def coverage_by_state_active_persons(beneficiaries: DataFrame, state_regions: Da
     latest = beneficiaries.select(F.max("ref_month")).scalar()
     rows = beneficiaries.where((F.col("TP_SITUACAO") == "ATIVO") & (F.col("ref_month") == latest))
     rows = rows.select("ref_month", "ID_BENEFICIARIO", "SG_UF", strict_date("DT_NASCIMENTO").alias("birth"))
-    per_state = rows.groupBy("ref_month", "ID_BENEFICIARIO", "SG_UF").agg(F.min("birth").alias("birth"))
-    cleaned = with_clean_state(per_state, state_regions)
+    # The state is cleaned on the scanned rows (a broadcast lookup), so people
+    # are deduplicated in a single aggregation.
+    cleaned = with_clean_state(rows, state_regions)
     people = cleaned.groupBy("ref_month", "ID_BENEFICIARIO", "SG_UF_CLEAN").agg(F.min("birth").alias("birth"))
     age = age_by_days(F.col("birth"), month_end("ref_month"))
     aggs = [F.sum(v).alias(k) for k, v in threshold_flags(age).items()]

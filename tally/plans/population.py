@@ -25,12 +25,14 @@ HLL_LG_CONFIG_K = 14
 
 
 def distinct_beneficiaries_by_state(beneficiaries: DataFrame, state_regions: DataFrame) -> DataFrame:
-    """Distinct people and rows per cleaned state and extract status."""
-    per_person = beneficiaries.groupBy("SG_UF", "TP_SITUACAO", "ID_BENEFICIARIO").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    cleaned = with_clean_state(per_person, state_regions)
-    people = cleaned.groupBy("SG_UF_CLEAN", "TP_SITUACAO", "ID_BENEFICIARIO").agg(F.sum("rows").alias("rows"))
+    """Distinct people and rows per cleaned state and extract status.
+
+    The state is cleaned on the scanned rows (a broadcast lookup, no
+    shuffle), so people are deduplicated in a single aggregation.
+    """
+    rows = beneficiaries.select("SG_UF", "TP_SITUACAO", "ID_BENEFICIARIO")
+    cleaned = with_clean_state(rows, state_regions)
+    people = cleaned.groupBy("SG_UF_CLEAN", "TP_SITUACAO", "ID_BENEFICIARIO").agg(F.count(F.lit(1)).alias("rows"))
     return people.groupBy("SG_UF_CLEAN", "TP_SITUACAO").agg(
         F.count(F.lit(1)).alias("persons"), F.sum("rows").alias("rows")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.values import normalized_code
+from tally.operators.joins import lookup_join
 
 
 def with_region(df: DataFrame, state_regions: DataFrame, state_col: str = "SG_UF",
@@ -24,10 +25,14 @@ def with_region(df: DataFrame, state_regions: DataFrame, state_col: str = "SG_UF
 
 def with_clean_state(df: DataFrame, state_regions: DataFrame, state_col: str = "SG_UF",
                      out_col: str = "SG_UF_CLEAN") -> DataFrame:
-    """Add the trimmed, upper-cased state code when it is a known code, else null."""
+    """Add the trimmed, upper-cased state code when it is a known code, else null.
+
+    The code table is broadcast behind a row-count check, so this may be
+    applied to raw extract rows without shuffling them.
+    """
     codes = state_regions.select(F.col("SG_UF").alias("_known"))
     keyed = df.withColumn("_norm", normalized_code(state_col))
-    joined = keyed.join(codes, keyed["_norm"] == codes["_known"], "left")
+    joined = lookup_join(keyed, codes, keyed["_norm"] == codes["_known"], "left")
     return joined.withColumn(out_col, F.col("_known")).drop("_norm", "_known")
 
 
