@@ -102,7 +102,12 @@ def carrier_share_by_state(
 
 
 def monthly_region_trend(beneficiaries: DataFrame, state_regions: DataFrame) -> DataFrame:
-    """Active rows per month and macro-region, with the change from the month before."""
+    """Active rows per month and macro-region, with the change from the month before.
+
+    Each (month, region) count is emitted twice, as that month's rows and as
+    the next month's previous rows, and one aggregation pairs them: the
+    extract is scanned once, with no self-join.
+    """
     active = F.when(F.col("TP_SITUACAO") == "ATIVO", 1).otherwise(0)
     per_state = beneficiaries.groupBy("ref_month", "SG_UF").agg(F.sum(active).alias("rows"))
     per_region = with_region(per_state, state_regions).groupBy("ref_month", "REGIAO").agg(
@@ -110,17 +115,21 @@ def monthly_region_trend(beneficiaries: DataFrame, state_regions: DataFrame) ->
     )
     # One row per month and region after the aggregation, so a window over all rows stays small.
     per_region = per_region.withColumn("_first", F.min("ref_month").over(Window.partitionBy()))
-    current = per_region.where(F.col("rows") > 0)
-    previous = current.select(
-        shift_month("ref_month", 1).alias("_month"), F.col("REGIAO").alias("_region"), F.col("rows").alias("_prev")
-    )
-    joined = current.join(
-        previous,
-        (current["ref_month"] == previous["_month"]) & current["REGIAO"].eqNullSafe(previous["_region"]),
-        "left",
-    )
+    none = F.lit(None).cast("long")
+    both = F.array(
+        F.struct(F.col("ref_month").alias("month"), F.col("rows").cast("long").alias("now"), none.alias("before")),
+        F.struct(
+            shift_month("ref_month", 1).alias("month"), none.alias("now"),
+            F.when(F.col("rows") > 0, F.col("rows")).cast("long").alias("before"),
+        ),
+    )
+    marks = per_region.select("REGIAO", "_first", F.explode(both).alias("m")).select("REGIAO", "_first", "m.*")
+    paired = marks.groupBy(F.col("month").alias("ref_month"), "REGIAO").agg(
+        F.max("now").alias("rows"), F.max("before").alias("_prev"), F.min("_first").alias("_first")
+    )
+    current = paired.where(F.col("rows") > 0)
     prev = F.when(F.col("ref_month") == F.col("_first"), F.lit(None)).otherwise(F.coalesce("_prev", F.lit(0)))
-    return joined.select(
+    return current.select(
         "ref_month", "REGIAO", "rows", prev.cast("long").alias("prev_rows"),
         (F.col("rows") - prev).cast("long").alias("change"),
     )
@@ -133,13 +142,12 @@ def beneficiary_churn(beneficiaries: DataFrame) -> DataFrame:
     the next month; one aggregation per (person, month) then classifies.
     """
     active = beneficiaries.where(F.col("TP_SITUACAO") == "ATIVO").select("ID_BENEFICIARIO", "ref_month")
-    marks = active.select("ID_BENEFICIARIO", "ref_month", F.lit(1).alias("now"), F.lit(0).alias("before"))
-    marks = marks.unionByName(
-        active.select(
-            "ID_BENEFICIARIO", shift_month("ref_month", 1).alias("ref_month"), F.lit(0).alias("now"),
-            F.lit(1).alias("before"),
-        )
+    # Both marks come from one scan: each row is exploded into its two marks.
+    both = F.array(
+        F.struct(F.col("ref_month").alias("ref_month"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+        F.struct(shift_month("ref_month", 1).alias("ref_month"), F.lit(0).alias("now"), F.lit(1).alias("before")),
     )
+    marks = active.select("ID_BENEFICIARIO", F.explode(both).alias("m")).select("ID_BENEFICIARIO", "m.*")
     per_person = marks.groupBy("ID_BENEFICIARIO", "ref_month").agg(
         F.max("now").alias("now"), F.max("before").alias("before")
     )
