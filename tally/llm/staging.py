@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.operators.lineage import checkpoint_dir, work_path
 
+BROADCAST_BYTES = 32 << 20
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder name not used before, under ``spark.checkpoint.dir``.
@@ -29,3 +32,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_by_size(big: DataFrame, small: DataFrame, on: str, how: str, row_bytes: Column, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Join with a table that is broadcast only if its rows, of ``row_bytes`` each, fit into ``most_bytes``.
+
+    Beyond that both sides are shuffled, where adaptive execution splits skewed keys.
+    """
+    small = stage(small, "join-side")
+    size = small.agg(F.sum(row_bytes)).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= most_bytes else small, on, how)

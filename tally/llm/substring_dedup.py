@@ -23,14 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.staging import stage
+from tally.llm.staging import join_by_size, stage
 from tally.llm.word_hashes import WordHashes, scramble
 from tally.sources.tables import read_table
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 16
 BASE = 0x9E3779B97F4A7C15
-BROADCAST_BYTES = 32 << 20
 
 
 class RollingHash:
@@ -80,13 +79,6 @@ def _earlier(first_id: Column, own_id: Column) -> Column:
     return F.coalesce(first_id < own_id, own_id.isNull() & first_id.isNotNull())
 
 
-def _join_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Join documents with their lists of spans, which are broadcast only if they are small."""
-    spans = stage(spans, "passage-spans")
-    size = spans.agg(F.sum(32 + 16 * F.size("spans"))).first()[0] or 0
-    return docs.join(F.broadcast(spans) if size <= BROADCAST_BYTES else spans, "key", how)
-
-
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """``key`` and ``spans`` (first window and number of windows) of what earlier documents have.
 
@@ -150,7 +142,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
                     names=["key", "id", "first", "window"],
                 )
 
-    texts = _join_spans(rows, unsure, "inner").select("key", "id", "text", "spans")
+    texts = join_by_size(rows, unsure, "key", "inner", 32 + 16 * F.size("spans")).select("key", "id", "text", "spans")
     single = stage(texts.mapInArrow(windows, f"key long, id {id_type}, first int, window long"), "single-windows")
     counted = single.groupBy("window").agg(F.min("id").alias("first_id"), F.min("key").alias("low"), F.max("key").alias("high"))
     repeated = single.join(counted.where("low < high"), "window").where(_earlier(F.col("first_id"), F.col("id")))
@@ -193,7 +185,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["id", "n_words", "n_removed", "kept", "removed"])
 
-    joined = _join_spans(rows, repeated_spans(rows), "left").select("id", "text", "spans")
+    joined = join_by_size(rows, repeated_spans(rows), "key", "left", 32 + 16 * F.size("spans")).select("id", "text", "spans")
     kind = rows.schema["id"].dataType.simpleString()
     result = joined.mapInArrow(
         cut, f"id {kind}, n_words long, n_removed long, kept string, removed array<struct<first: int, n: int>>"
