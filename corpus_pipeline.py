@@ -7,7 +7,6 @@ on all of them. ``run`` writes every stage's result to the shared folder first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tally.llm import bpe, exact_dedup, mixing, quality, set_join
 from tally.llm.staging import join_by_size, new_folder, stage
@@ -18,7 +17,7 @@ from tally.sources.tables import read_table
 def _keep(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``kept_ids``, one for each id and text."""
     ids = kept_ids.select("doc_id").distinct()
-    return join_by_size(docs, ids, "doc_id", "left_semi", F.lit(24))
+    return join_by_size(docs, ids, "doc_id", "left_semi", 24)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

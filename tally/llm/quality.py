@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.llm import text_statistics
-from tally.llm.staging import stage
+from tally.llm.staging import broadcast_if_small, stage
 from tally.sources.tables import read_table
 
 MIN_WORDS = 10
@@ -29,6 +29,8 @@ MAX_REPEAT_PERCENT = 20
 LEAST_SPREAD = {"word_length": 0.10, "symbol_share": 0.03, "duplicate_line_share": 0.10, "repeat_share": 0.15}
 FEATURES = tuple(LEAST_SPREAD)
 
+# A row of estimates: 14 numbers and the names of its language and source.
+GROUP_BYTES = 400
 CORE_SHARE = 0.5
 CONCENTRATION_STEPS = 4
 # Of normally distributed vectors, one in a million lies further out.
@@ -107,6 +109,10 @@ def _moments(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("group").agg(*means, *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"cov_{i}_{j}") for i, j in pairs])
 
 
+def _staged(groups: DataFrame, name: str) -> DataFrame:
+    return broadcast_if_small(stage(groups, name), GROUP_BYTES)
+
+
 def estimate(vectors: DataFrame) -> DataFrame:
     """MCD mean and Cholesky factor for each ``group``, from a start at the medians.
 
@@ -117,14 +123,14 @@ def estimate(vectors: DataFrame) -> DataFrame:
     medians = vectors.groupBy("group").agg(
         *[F.percentile_approx(name, 0.5).alias(f"mean_{i}") for i, name in enumerate(FEATURES)]
     )
-    current = stage(_factored(medians.select("*", *identity), 1.0), "quality-start")
+    current = _staged(_factored(medians.select("*", *identity), 1.0), "quality-start")
     core_radius = _chi_square_quantile(CORE_SHARE, len(FEATURES))
     scale = CORE_SHARE / _chi_square_cdf(core_radius, len(FEATURES) + 2)
     for _ in range(CONCENTRATION_STEPS):
         measured = vectors.join(current, "group").select("group", *FEATURES, _distance().alias("distance"))
-        halves = stage(measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE).alias("limit")), "quality-limits")
+        halves = _staged(measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE).alias("limit")), "quality-limits")
         core = measured.join(halves, "group").where(F.col("distance") <= F.col("limit"))
-        current = stage(_factored(_moments(core), scale), "quality-estimates")
+        current = _staged(_factored(_moments(core), scale), "quality-estimates")
     return current
 
 

@@ -34,11 +34,16 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_by_size(big: DataFrame, small: DataFrame, on: str, how: str, row_bytes: Column, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Join with a table that is broadcast only if its rows, of ``row_bytes`` each, fit into ``most_bytes``.
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``table``, marked for broadcast if its rows, of ``row_bytes`` each, fit into ``most_bytes``.
 
-    Beyond that both sides are shuffled, where adaptive execution splits skewed keys.
+    Larger ones are left to shuffle joins, where adaptive execution splits skewed keys.
+    Spark's own estimate goes by files, which for many small ones says too much.
     """
-    small = stage(small, "join-side")
-    size = small.agg(F.sum(row_bytes)).first()[0] or 0
-    return big.join(F.broadcast(small) if size <= most_bytes else small, on, how)
+    size = table.agg(F.sum(F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= most_bytes else table
+
+
+def join_by_size(big: DataFrame, small: DataFrame, on: str, how: str, row_bytes: Column | int) -> DataFrame:
+    """Join with a table that is computed once and broadcast only if it is small."""
+    return big.join(broadcast_if_small(stage(small, "join-side"), row_bytes), on, how)
