@@ -1,9 +1,11 @@
 """Run one report job from the shell.
 
     python -m tally <job> <table-folder> [--out PATH] [--format csv|parquet]
-                    [--master local[*]] [--checkpoint-dir SHARED_FOLDER]
+                    [--as-of YYYY-MM-DD] [--master local[*]] [--checkpoint-dir SHARED_FOLDER]
 
-Without ``--out`` the first rows are printed. ``python -m tally --list``
+Reports that have a CSV form of their own are written in it, ages are taken on
+the date of ``--as-of`` where a job has one (``today`` is allowed), and without
+``--out`` the first rows are printed. ``python -m tally --list``
 lists the jobs. Jobs that checkpoint or stage tables write under the shared
 folder named by ``spark.checkpoint.dir`` (or ``--checkpoint-dir``); only a
 local master falls back to a fresh temporary folder.
@@ -12,9 +14,12 @@ local master falls back to a fresh temporary folder.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 import tempfile
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tally.jobs import JOBS
@@ -30,6 +35,7 @@ def main(argv=None) -> int:
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"])
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None)
+    parser.add_argument("--as-of", type=lambda v: dt.date.today() if v == "today" else dt.date.fromisoformat(v))
     parser.add_argument("--keep-settings", action="store_true",
                         help="keep the session's shuffle and split settings instead of sizing them to the input")
     parser.add_argument("--list", action="store_true")
@@ -42,19 +48,27 @@ def main(argv=None) -> int:
     builder = SparkSession.builder.appName(f"tally-{args.job}").config("spark.ui.enabled", "false")
     if args.master:
         builder = builder.master(args.master)
-    if args.checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
-    spark = builder.getOrCreate()
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        if not spark.sparkContext.master.startswith("local"):
+    # Settings from spark-defaults and spark-submit; a running session does not take this one.
+    configured = SparkConf()
+    shared = args.checkpoint_dir or configured.get("spark.checkpoint.dir")
+    if not shared:
+        if not (args.master or configured.get("spark.master", "local[*]")).startswith("local"):
             parser.error("set spark.checkpoint.dir or --checkpoint-dir to a folder every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tally-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        shared = tempfile.mkdtemp(prefix="tally-checkpoints-")
+    spark = builder.config("spark.checkpoint.dir", shared).getOrCreate()
     if not args.keep_settings:
         apply_scale_settings(spark, args.folder)
-    df = JOBS[args.job](spark, args.folder)
-    if args.out:
+    job = JOBS[args.job]
+    accepted = inspect.signature(job).parameters
+    options = {"as_of": args.as_of} if args.as_of else {}
+    if args.out and args.format == "csv" and "out" in accepted:
+        options["out"] = args.out
+    if unknown := options.keys() - accepted.keys():
+        parser.error(f"{args.job} takes no {', '.join(unknown)}")
+    df = job(spark, args.folder, **options)
+    if "out" in options:
+        pass  # the job has written its report
+    elif args.out:
         if args.format == "csv":
             write_csv(df, args.out)
         else:

@@ -52,7 +52,7 @@ def strip_comments(html: Column | str) -> Column:
 
 
 def select_body(html: Column | str, name: str) -> Column:
-    """Inner HTML of the first ``<select>`` whose name attribute is exactly ``name``.
+    """Inner HTML of the first ``<select>`` outside comments whose name attribute is exactly ``name``.
 
     Null when the page has no such control.
     """
@@ -62,7 +62,7 @@ def select_body(html: Column | str, name: str) -> Column:
         rf"""(?:"(?-i:{n})"|'(?-i:{n})'|(?-i:{n})(?=[\s/>]))"""
         r"[^>]*>(.*?)</select\s*>"
     )
-    h = _col(html)
+    h = strip_comments(html)
     return F.when(h.rlike(pattern), F.regexp_extract(h, pattern, 1))
 
 

@@ -19,7 +19,6 @@ of rows.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +33,11 @@ from tally.functions.values import (
     threshold_flags,
 )
 from tally.operators.aggregates import sum_over_bands
-from tally.operators.lineage import materialize
+from tally.operators.lineage import materialize, work_path
 from tally.plans.regions import with_clean_state, with_region
-from tally.sources.csv import write_indexed_csv
+from tally.sources.csv import write_csv, write_indexed_csv
 from tally.sources.tables import TableFolder
 
-log = logging.getLogger(__name__)
-
 # Reference date of the reports unless another is given; fixed so that
 # re-runs over the same extracts give the same ages.
 DEFAULT_AS_OF = dt.date(2021, 3, 15)
@@ -295,14 +292,17 @@ __all__ = [
 # ---------------------------------------------------------------- jobs over a table folder
 
 
-def coverage_by_flags_job(spark, folder: str) -> DataFrame:
+def coverage_by_flags_job(spark, folder: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Write the flag report as CSV to ``out`` (a new folder under the shared one if not given) and return it."""
     t = TableFolder(spark, folder)
-    return coverage_by_flags(t.beneficiaries, t.state_regions)
+    report = materialize(coverage_by_flags(t.beneficiaries, t.state_regions, as_of))
+    write_flag_report(report, out or work_path(spark, "coverage-by-flags"))
+    return report
 
 
-def coverage_flags_active_job(spark, folder: str) -> DataFrame:
+def coverage_flags_active_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = TableFolder(spark, folder)
-    return coverage_flags_active(t.beneficiaries, t.state_regions)
+    return coverage_flags_active(t.beneficiaries, t.state_regions, as_of)
 
 
 def coverage_by_month_job(spark, folder: str) -> DataFrame:
@@ -310,19 +310,19 @@ def coverage_by_month_job(spark, folder: str) -> DataFrame:
     return coverage_by_month(t.beneficiaries, t.state_regions)
 
 
-def coverage_by_carrier_job(spark, folder: str) -> DataFrame:
+def coverage_by_carrier_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = TableFolder(spark, folder)
-    return coverage_by_carrier(t.beneficiaries, t.carriers)
+    return coverage_by_carrier(t.beneficiaries, t.carriers, as_of=as_of)
 
 
-def coverage_by_city_job(spark, folder: str) -> DataFrame:
+def coverage_by_city_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = TableFolder(spark, folder)
-    return coverage_by_city(t.beneficiaries, t.municipalities)
+    return coverage_by_city(t.beneficiaries, t.municipalities, as_of=as_of)
 
 
-def coverage_by_modality_job(spark, folder: str) -> DataFrame:
+def coverage_by_modality_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = TableFolder(spark, folder)
-    return coverage_by_modality(t.beneficiaries, t.carriers, t.state_regions)
+    return coverage_by_modality(t.beneficiaries, t.carriers, t.state_regions, as_of=as_of)
 
 
 def coverage_by_state_active_persons_job(spark, folder: str) -> DataFrame:
@@ -330,20 +330,30 @@ def coverage_by_state_active_persons_job(spark, folder: str) -> DataFrame:
     return coverage_by_state_active_persons(t.beneficiaries, t.state_regions)
 
 
-def coverage_by_band_job(spark, folder: str) -> DataFrame:
+def coverage_by_band_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = TableFolder(spark, folder)
-    return coverage_by_band(t.beneficiaries, t.state_regions)
+    return coverage_by_band(t.beneficiaries, t.state_regions, as_of=as_of)
 
 
-def coverage_cumulative_job(spark, folder: str) -> DataFrame:
+def coverage_cumulative_job(spark, folder: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Write the cumulative report as CSV to ``out`` (a new folder under the shared one if not given) and return it."""
     t = TableFolder(spark, folder)
-    return coverage_cumulative(t.beneficiaries, t.state_regions)
+    report = materialize(coverage_cumulative(t.beneficiaries, t.state_regions, as_of))
+    write_cumulative_report(report, out or work_path(spark, "coverage-cumulative"))
+    return report
 
 
-def coverage_cumulative_skip_bad_dates_job(spark, folder: str) -> DataFrame:
+def coverage_cumulative_skip_bad_dates_job(spark, folder: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """The cumulative report without unreadable birth dates; their number is written beside it.
+
+    ``out`` gets the folders ``report`` and ``skipped_rows``.
+    """
     t = TableFolder(spark, folder)
-    report, skipped = coverage_cumulative_skip_bad_dates(t.beneficiaries, t.state_regions)
-    log.info("rows left out for an unreadable birth date: %s", skipped.first()["skipped_rows"])
+    report, skipped = coverage_cumulative_skip_bad_dates(t.beneficiaries, t.state_regions, as_of)
+    out = out or work_path(spark, "coverage-cumulative")
+    report = materialize(report)
+    write_cumulative_report(report, f"{out}/report")
+    write_csv(skipped, f"{out}/skipped_rows", single_file=True)
     return report
 
 

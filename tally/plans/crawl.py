@@ -43,6 +43,9 @@ STORED_FIELDS = (
 )
 
 
+PAGE_FIELDS = ("page_id", "fetched_at", "http_status")
+
+
 def _is_state_request(body: Column) -> Column:
     """A state search: ``sEstado`` set, city and brand left at their defaults."""
     return (
@@ -73,9 +76,11 @@ def page_facts(station_pages: DataFrame) -> DataFrame:
     """
     body = F.col("form_body")
     landing = body == LANDING
-    text = count_text("html")
+    # The text with the count is found once, in a step of its own: several columns come from it.
+    pages = station_pages.withColumn("_text", count_text("html"))
+    text = F.col("_text")
     token = fourth_token(text)
-    return station_pages.select(
+    return pages.select(
         "page_id",
         "crawl_id",
         "fetched_at",
@@ -107,8 +112,14 @@ def latest_pages(facts: DataFrame, roots: DataFrame) -> DataFrame:
     return grouped.select("root_crawl_id", "form_body", "s.*", "fetches")
 
 
-def latest_station_pages(latest: DataFrame) -> DataFrame:
-    return latest.select("root_crawl_id", "form_body", "page_id", "fetched_at", "http_status", "fetches")
+def latest_station_pages(station_pages: DataFrame, roots: DataFrame) -> DataFrame:
+    """Which stored page each request of a logical run is read from, found without reading the pages."""
+    narrow = station_pages.select("crawl_id", "form_body", *PAGE_FIELDS)
+    grouped = with_roots(narrow, roots).groupBy("root_crawl_id", "form_body").agg(
+        F.max_by(F.struct(*PAGE_FIELDS), F.struct("fetched_at", "page_id")).alias("s"),
+        F.count_distinct("page_id").alias("fetches"),
+    )
+    return grouped.select("root_crawl_id", "form_body", "s.*", "fetches")
 
 
 def page_counts(facts: DataFrame) -> DataFrame:
@@ -286,6 +297,7 @@ class Crawl:
         self.station_pages = station_pages
         self._roots = None
         self._latest = None
+        self._latest_is_stored = False
         self._facets = None
         self._cities = None
 
@@ -309,21 +321,28 @@ class Crawl:
             self._latest = latest_pages(self.facts, self.roots)
         return self._latest
 
+    def _latest_of(self, requests: Column) -> DataFrame:
+        """Latest pages of some requests only, so that no other page is parsed for them."""
+        if self._latest_is_stored:
+            return self._latest
+        return latest_pages(page_facts(self.station_pages.where(requests)), self.roots)
+
     @property
     def facets(self) -> DataFrame:
         if self._facets is None:
-            self._facets = facet_catalog(self.latest)
+            self._facets = facet_catalog(self._latest_of(F.col("form_body") == LANDING))
         return self._facets
 
     @property
     def cities(self) -> DataFrame:
         if self._cities is None:
-            self._cities = city_catalog(self.latest, self.facets)
+            self._cities = city_catalog(self._latest_of(_is_state_request(F.col("form_body"))), self.facets)
         return self._cities
 
     def share(self, latest: DataFrame) -> "Crawl":
         """Use an already materialised latest-page table for every later step."""
         self._latest = latest
+        self._latest_is_stored = True
         self._facets = None
         self._cities = None
         return self
@@ -334,7 +353,7 @@ def crawl_root_resolution_job(spark, folder: str) -> DataFrame:
 
 
 def latest_station_pages_job(spark, folder: str) -> DataFrame:
-    return latest_station_pages(Crawl.of_folder(spark, folder).latest)
+    return latest_station_pages(TableFolder(spark, folder).station_pages, Crawl.of_folder(spark, folder).roots)
 
 
 def page_counts_job(spark, folder: str) -> DataFrame:

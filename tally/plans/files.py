@@ -48,19 +48,18 @@ def late_files(beneficiaries: DataFrame, days: int = DEFAULT_LATE_DAYS) -> DataF
 def duplicate_lines(beneficiaries: DataFrame) -> DataFrame:
     """Lines present in more than one row, with copies, loads and whether all copies agree.
 
-    Agreement ignores ``loaded_at`` and treats nulls as equal: the least and
-    greatest row value of the other columns are null-safely equal.
+    Agreement ignores ``loaded_at`` and treats nulls as equal. Rows travel as a
+    256-bit digest of their values, with nulls told apart from empty text.
     """
     others = [c for c in beneficiaries.columns if c not in ("source_file", "line_no", "loaded_at")]
-    values = F.struct(*others)
+    digest = F.sha2(F.to_json(F.struct(*others)), 256)
     grouped = beneficiaries.groupBy("source_file", "line_no").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("loaded_at").alias("loads"),
-        F.min(values).alias("_lo"),
-        F.max(values).alias("_hi"),
+        F.size(F.collect_set("loaded_at")).cast("long").alias("loads"),
+        F.size(F.collect_set(digest)).alias("_values"),
     )
     return grouped.where(F.col("copies") > 1).select(
-        "source_file", "line_no", "copies", "loads", F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_values")
+        "source_file", "line_no", "copies", "loads", (F.col("_values") <= 1).alias("same_values")
     )
 
 

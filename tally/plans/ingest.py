@@ -125,12 +125,11 @@ def merge_lines(spark: SparkSession, table_path: str, batch: DataFrame) -> DataF
     incoming = beneficiary_ingest(batch)
     if _table_exists(spark, table_path):
         stored = read_line_table(spark, table_path)
-        touched = incoming.select("source_file").distinct()
+        touched = batch.select("source_file").distinct()
         stored = stored.join(touched, "source_file", "left_semi")
-        merged = latest_lines(stored.unionByName(incoming))
-    else:
-        merged = incoming
-    merged = merged.hint("rebalance", "source_file").checkpoint(eager=True)
+        merged = latest_lines(stored.unionByName(incoming)).hint("rebalance", "source_file").checkpoint(eager=True)
+    else:  # nothing is replaced, so the rows can be written as they are read
+        merged = incoming.hint("rebalance", "source_file")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -180,8 +179,12 @@ def beneficiary_ingest_job(spark, folder: str) -> DataFrame:
 
 
 def beneficiary_quarantine_job(spark, folder: str) -> DataFrame:
+    """Write the clean and quarantine tables side by side; return the quarantine."""
     t = TableFolder(spark, folder)
-    return beneficiary_quarantine(beneficiary_ingest(t.beneficiaries), t.carriers, t.state_regions)
+    base = work_path(spark, "quarantine")
+    _, quarantine = ingest_extracts(spark, t.beneficiaries, t.carriers, t.state_regions,
+                                    f"{base}/beneficiaries", f"{base}/quarantine")
+    return quarantine
 
 
 def beneficiary_upsert_job(spark, folder: str) -> DataFrame:

@@ -172,8 +172,9 @@ def person_attribute_conflicts(beneficiaries: DataFrame) -> DataFrame:
     """People whose sex or readable birth date differs across their rows."""
     sex = normalized_code("TP_SEXO")
     per_person = beneficiaries.groupBy("ID_BENEFICIARIO").agg(
-        F.count_distinct(F.when(sex != "", sex)).alias("sexes"),
-        F.count_distinct(lenient_date("DT_NASCIMENTO")).alias("birth_dates"),
+        # A person has few values: sets of them need no copy of the rows for each count.
+        F.size(F.collect_set(F.when(sex != "", sex))).cast("long").alias("sexes"),
+        F.size(F.collect_set(lenient_date("DT_NASCIMENTO"))).cast("long").alias("birth_dates"),
         F.count(F.lit(1)).alias("rows"),
     )
     return per_person.where((F.col("sexes") > 1) | (F.col("birth_dates") > 1))

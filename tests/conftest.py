@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tests.helpers import scratch_dir
@@ -15,12 +16,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", SparkConf().get("spark.checkpoint.dir") or scratch_dir() + "/checkpoints")
+        .config("spark.sql.warehouse.dir", scratch_dir() + "/warehouse")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = scratch_dir() + "/checkpoints"
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -11,12 +11,23 @@ from pyspark.sql import functions as F
 
 from tally.jobs import JOBS
 from tally.operators.aggregates import collapse_to_other, top_k_per_group
-from tally.plans import coverage, population
+from tally.plans import coverage, population, stations
+from tally.plans.crawl import Crawl
 from tally.sources.tables import TableFolder
 from tests.helpers import data_dir, spark_rows
 
-# Jobs that stage tables or run streams while their DataFrame is built.
-STAGING = {"beneficiary_ingest", "beneficiary_upsert"}
+# Jobs that write tables while their DataFrame is built.
+STAGING = {"beneficiary_ingest", "beneficiary_upsert", "beneficiary_quarantine"}
+# Jobs that write their report: what they compute is looked at before it is written.
+WRITTEN = {
+    "coverage_by_flags": lambda t: coverage.coverage_by_flags(t.beneficiaries, t.state_regions),
+    "coverage_cumulative": lambda t: coverage.coverage_cumulative(t.beneficiaries, t.state_regions),
+    "coverage_cumulative_skip_bad_dates": lambda t: coverage.coverage_cumulative_skip_bad_dates(t.beneficiaries, t.state_regions)[0],
+    "stations_by_state": lambda t: stations.stations_by_state(Crawl(t.crawl_runs, t.station_pages)),
+    "stations_top_cities": lambda t: stations.stations_top_cities(Crawl(t.crawl_runs, t.station_pages)),
+    "stations_by_brand": lambda t: stations.stations_by_brand(Crawl(t.crawl_runs, t.station_pages)),
+    "station_reports": lambda t: stations.station_reports(Crawl(t.crawl_runs, t.station_pages)),
+}
 
 
 def _plan(df) -> str:
@@ -29,8 +40,8 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("name", sorted(n for n in JOBS if n not in STAGING))
-def test_no_python_evaluation_in_any_job(spark, name):
-    plan = _plan(JOBS[name](spark, data_dir("sf0.001")))
+def test_no_python_evaluation_in_any_job(spark, tables, name):
+    plan = _plan(WRITTEN[name](tables) if name in WRITTEN else JOBS[name](spark, data_dir("sf0.001")))
     assert not re.search(r"(BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF)", plan)
 
 

@@ -32,7 +32,7 @@ def test_long_resume_chain(spark):
 
 def test_latest_pages(c):
     got = {(r["root_crawl_id"], r["form_body"]): (r["page_id"], r["fetches"])
-           for r in crawl.latest_station_pages(c.latest).collect()}
+           for r in crawl.latest_station_pages(c.station_pages, c.roots).collect()}
     want = fx.latest()
     assert set(got) == set(want)
     assert all(got[k][0] == want[k][1] for k in want)
