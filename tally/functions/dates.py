@@ -86,6 +86,18 @@ def shift_month(ref_month: Column | str, months: int) -> Column:
     return F.date_format(F.add_months(month_start(ref_month), months), "yyyyMM")
 
 
+def month_number(ref_month: Column | str) -> Column:
+    """Months since year 0 of a ``YYYYMM`` month, so that neighbours differ by one."""
+    digits = _col(ref_month).cast("int")
+    return (F.floor(digits / 100) * 12 + digits % 100 - 1).cast("int")
+
+
+def month_of_number(number: Column | str) -> Column:
+    """The ``YYYYMM`` text of a month number."""
+    n = _col(number)
+    return F.lpad((F.floor(n / 12) * 100 + n % 12 + 1).cast("string"), 6, "0")
+
+
 def next_month_start_utc(ref_month: Column | str) -> Column:
     """The instant 00:00 UTC of the first day of the month after ``ref_month``."""
     nxt = F.add_months(month_start(ref_month), 1)

@@ -7,11 +7,12 @@ call the module functions directly for other values.
 
 from __future__ import annotations
 
-from tally.plans import cities, coverage, crawl, files, ingest, population, quality, stations
+from tally.plans import cities, coverage, crawl, files, ingest, membership, population, quality, stations
 
 JOBS = {
     "coverage_by_flags": coverage.coverage_by_flags_job,
     "coverage_flags_active": coverage.coverage_flags_active_job,
+    "coverage_flags_by_state": coverage.coverage_flags_by_state_job,
     "coverage_by_month": coverage.coverage_by_month_job,
     "coverage_by_carrier": coverage.coverage_by_carrier_job,
     "coverage_by_city": coverage.coverage_by_city_job,
@@ -27,6 +28,7 @@ JOBS = {
     "beneficiary_upsert": ingest.beneficiary_upsert_job,
     "file_inventory": files.file_inventory_job,
     "late_files": files.late_files_job,
+    "suspicious_extracts": files.suspicious_extracts_job,
     "duplicate_lines": files.duplicate_lines_job,
     "null_counts_by_column": quality.null_counts_by_column_job,
     "column_profile": quality.column_profile_job,
@@ -46,6 +48,9 @@ JOBS = {
     "beneficiary_churn": population.beneficiary_churn_job,
     "age_pyramid": population.age_pyramid_job,
     "active_persons_by_carrier_month": population.active_persons_by_carrier_month_job,
+    "membership_spells": membership.membership_spells_job,
+    "joining_cohort_retention": membership.joining_cohort_retention_job,
+    "person_master": membership.person_master_job,
     "crawl_root_resolution": crawl.crawl_root_resolution_job,
     "latest_station_pages": crawl.latest_station_pages_job,
     "page_counts": crawl.page_counts_job,

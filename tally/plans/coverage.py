@@ -92,6 +92,12 @@ def coverage_flags_active(beneficiaries: DataFrame, state_regions: DataFrame, as
     return coverage_by_flags(active, state_regions, as_of)
 
 
+def coverage_flags_by_state(beneficiaries: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The flag-variant counts per state code as written; unknown codes and null are groups of their own."""
+    rows = beneficiaries.select("TP_SEXO", "DT_NASCIMENTO", "SG_UF")
+    return _flag_sums(rows, ["TP_SEXO", "SG_UF"], age_by_days(strict_date("DT_NASCIMENTO"), as_of))
+
+
 def coverage_by_month(beneficiaries: DataFrame, state_regions: DataFrame) -> DataFrame:
     """Flag-variant counts per extract month, ages taken on the month's last day."""
     rows = beneficiaries.select("ref_month", "TP_SEXO", "DT_NASCIMENTO", "SG_UF")
@@ -305,6 +311,14 @@ def coverage_flags_active_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFr
     return coverage_flags_active(t.beneficiaries, t.state_regions, as_of)
 
 
+def coverage_flags_by_state_job(spark, folder: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Write the report per state as CSV to ``out`` (a new folder under the shared one if not given) and return it."""
+    report = materialize(coverage_flags_by_state(TableFolder(spark, folder).beneficiaries, as_of))
+    order = [F.asc_nulls_first("SG_UF"), F.asc_nulls_first("TP_SEXO")]
+    write_indexed_csv(report, out or work_path(spark, "coverage-flags-by-state"), order)
+    return report
+
+
 def coverage_by_month_job(spark, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return coverage_by_month(t.beneficiaries, t.state_regions)

@@ -1,11 +1,13 @@
 """Data-quality jobs over the beneficiary extract.
 
-Profiles are computed in one pass per job: all per-column measures of a job
-go into a single aggregation whose one-row result is unpivoted afterwards.
+Counts of bad values go into a single aggregation per job. Distinct values are
+counted column by column, each from a scan of that column alone.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampType
@@ -67,18 +69,23 @@ def _as_text(c, data_type):
 
 
 def column_profile(beneficiaries: DataFrame) -> DataFrame:
-    """Per column: non-null count, exact distinct count, least and greatest value as text."""
-    aggs = []
-    for field in beneficiaries.schema.fields:
-        c = F.col(field.name)
-        aggs += [
-            F.count(c).alias(f"non_null__{field.name}"),
-            F.count_distinct(c).alias(f"distinct_values__{field.name}"),
-            _as_text(F.min(c), field.dataType).alias(f"min_value__{field.name}"),
-            _as_text(F.max(c), field.dataType).alias(f"max_value__{field.name}"),
-        ]
-    one = beneficiaries.agg(*aggs)
-    return _unpivot(one, beneficiaries.columns, ["non_null", "distinct_values", "min_value", "max_value"])
+    """Per column: non-null count, exact distinct count, least and greatest value as text.
+
+    Each column is reduced to its distinct values on its own, so the columnar scan
+    reads every column once, and only distinct values are compared or shuffled.
+    """
+
+    def profile(field) -> DataFrame:
+        values = beneficiaries.select(F.col(field.name).alias("value")).groupBy("value").agg(F.count("value").alias("n"))
+        return values.agg(
+            F.lit(field.name).alias("column_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("non_null"),
+            F.count("value").alias("distinct_values"),
+            _as_text(F.min("value"), field.dataType).alias("min_value"),
+            _as_text(F.max("value"), field.dataType).alias("max_value"),
+        )
+
+    return reduce(DataFrame.unionByName, map(profile, beneficiaries.schema.fields))
 
 
 def sex_value_audit(beneficiaries: DataFrame) -> DataFrame:
@@ -142,8 +149,10 @@ def age_formula_disagreements(beneficiaries: DataFrame, as_of=DEFAULT_AS_OF) ->
 
 def carrier_orphans(beneficiaries: DataFrame, carriers: DataFrame) -> DataFrame:
     """Carrier codes used by rows but absent from the carrier register."""
-    per_file = beneficiaries.groupBy("CD_OPERADORA", "source_file").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("ref_month").alias("lo"), F.max("ref_month").alias("hi")
+    # Months as keys: a text minimum would sort every row.
+    per_month = beneficiaries.groupBy("CD_OPERADORA", "source_file", "ref_month").agg(F.count(F.lit(1)).alias("rows"))
+    per_file = per_month.groupBy("CD_OPERADORA", "source_file").agg(
+        F.sum("rows").alias("rows"), F.min("ref_month").alias("lo"), F.max("ref_month").alias("hi")
     )
     per_code = per_file.groupBy("CD_OPERADORA").agg(
         F.sum("rows").alias("rows"),
@@ -181,19 +190,33 @@ def person_attribute_conflicts(beneficiaries: DataFrame) -> DataFrame:
 
 
 def quality_summary(beneficiaries: DataFrame, state_regions: DataFrame) -> DataFrame:
-    """One row of load-quality figures: rows, files, loads, lines, persons and bad values."""
+    """One row of load-quality figures: rows, files, loads, lines, persons and bad values.
+
+    Every distinct count is an aggregation of its own over the columns it needs,
+    which spares the copies of all rows that several of them in one would take.
+    """
+
+    def distinct(*columns: str):
+        return beneficiaries.select(*columns).dropna().distinct().select(F.count("*")).scalar()
+
     codes = state_regions.select(F.col("SG_UF").alias("_code"))
     rows = lookup_join(beneficiaries, codes, beneficiaries["SG_UF"] == codes["_code"], "left")
-    return rows.agg(
+    counts = rows.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("source_file").alias("files"),
-        F.count_distinct("source_file", "loaded_at").alias("loads"),
-        F.count_distinct("source_file", "line_no").alias("lines"),
-        F.count_distinct("ID_BENEFICIARIO").alias("persons"),
         F.count_if(strict_date("DT_NASCIMENTO").isNull()).alias("no_date"),
         F.count_if(~F.coalesce(F.col("TP_SEXO").isin(*SEX_CODES), F.lit(False))).alias("bad_sex"),
         F.count_if(F.col("_code").isNull()).alias("unknown_state"),
     )
+    return counts.select(
+        "rows",
+        distinct("source_file").alias("files"),
+        distinct("source_file", "loaded_at").alias("loads"),
+        distinct("source_file", "line_no").alias("lines"),
+        distinct("ID_BENEFICIARIO").alias("persons"),
+        "no_date",
+        "bad_sex",
+        "unknown_state",
+    )
 
 
 def null_counts_by_column_job(spark, folder: str) -> DataFrame:
