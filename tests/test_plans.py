@@ -21,6 +21,7 @@ STAGING = {"beneficiary_ingest", "beneficiary_upsert", "beneficiary_quarantine"}
 # Jobs that write their report: what they compute is looked at before it is written.
 WRITTEN = {
     "coverage_by_flags": lambda t: coverage.coverage_by_flags(t.beneficiaries, t.state_regions),
+    "coverage_flags_by_state": lambda t: coverage.coverage_flags_by_state(t.beneficiaries),
     "coverage_cumulative": lambda t: coverage.coverage_cumulative(t.beneficiaries, t.state_regions),
     "coverage_cumulative_skip_bad_dates": lambda t: coverage.coverage_cumulative_skip_bad_dates(t.beneficiaries, t.state_regions)[0],
     "stations_by_state": lambda t: stations.stations_by_state(Crawl(t.crawl_runs, t.station_pages)),
