@@ -3,7 +3,8 @@
 Each micro-batch writes the complete current report into its own
 ``batch=<id>`` partition with dynamic partition overwrite. A batch that is
 replayed after a failure rewrites exactly its own partition, so the sink is
-idempotent; readers take the greatest batch.
+idempotent; readers take the greatest batch. A running stream removes its own
+older snapshots and keeps the last few, so that open readers can finish.
 """
 
 from __future__ import annotations
@@ -16,8 +17,15 @@ from pyspark.sql import functions as F
 from tally.operators.lineage import materialize
 
 
-def snapshot_writer(output_path: str, report: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function writing ``report(batch)`` as snapshot ``batch_id``."""
+KEPT_SNAPSHOTS = 3
+
+
+def snapshot_writer(output_path: str, report: Callable[[DataFrame], DataFrame], keep: int = KEPT_SNAPSHOTS):
+    """A ``foreachBatch`` function writing ``report(batch)`` as snapshot ``batch_id``.
+
+    Of the snapshots that it wrote itself, the last ``keep`` stay; those of earlier runs are not touched.
+    """
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The state snapshot is checkpointed first: reports read it several
@@ -31,10 +39,19 @@ def snapshot_writer(output_path: str, report: Callable[[DataFrame], DataFrame]):
             .partitionBy("batch")
             .parquet(output_path)
         )
+        state.unpersist()
+        written.append(batch_id)
+        while len(written) > keep:
+            _remove(batch.sparkSession, f"{output_path}/batch={written.pop(0)}")
 
     return write
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def latest_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
     """The report as written by the most recent micro-batch."""
     snaps = spark.read.parquet(output_path)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from tally.plans import coverage, stations
 from tally.plans.crawl import Crawl
 from tally.streaming.extracts import coverage_flags_stream, extract_stream
-from tally.streaming.snapshots import latest_snapshot
+from tally.streaming.snapshots import latest_snapshot, snapshot_writer
 from tally.streaming.stations import page_stream, station_counts_stream
 from tests import stations_fixture as fx
 from tests.helpers import scratch_dir, spark_rows
@@ -73,3 +74,13 @@ def test_station_stream_replaces_counts_and_follows_resumed_runs(spark):
     assert spark_rows(got) == spark_rows(stations.stations_by_state(Crawl(runs, pages)))
     late = {r["Estado"]: r["Postos"] for r in got.where("root_crawl_id = 1").collect()}
     assert late == {"AC": 10, "SP": 30}
+
+
+def test_a_running_stream_keeps_its_last_snapshots_only(spark):
+    out = scratch_dir() + "/out"
+    spark.range(1).withColumn("batch", F.lit(0).cast("long")).write.partitionBy("batch").parquet(out)  # by an earlier run
+    write = snapshot_writer(out, lambda state: state, keep=2)
+    for batch in range(1, 6):
+        write(spark.range(batch), batch)
+    assert sorted(name for name in os.listdir(out) if name.startswith("batch=")) == ["batch=0", "batch=4", "batch=5"]
+    assert latest_snapshot(spark, out).count() == 5
