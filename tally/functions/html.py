@@ -2,8 +2,9 @@
 
 Pages are parsed inside the JVM (no Python per row): comments are removed,
 the first ``<select>`` with a given ``name`` is located and its ``<option>``
-elements are listed in document order, and the first text-only ``<b>`` that
-contains the word ``registros`` gives the result count.
+elements are listed in document order, the first text-only ``<b>`` that
+contains the word ``registros`` gives the result count, and the lines of result
+tables are read cell by cell.
 
 Entities are decoded with Apache Commons Text, which ships with Spark, through
 the ``reflect`` expression; it covers named HTML 4 entities and the decimal and
@@ -26,6 +27,12 @@ OPTION_ATTRS_PATTERN = r"(?is)^<option\b([^>]*)>"
 OPTION_LABEL_PATTERN = r"(?is)^<option\b[^>]*>(.*)$"
 # The value attribute, double-, single- or unquoted.
 VALUE_ATTR_PATTERN = r"""(?is)(?:^|\s)value\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)"""
+# Content of a table line and of a cell; the next one may follow without an end tag.
+ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)(?=</?tr\b|\z)"
+CELL_PATTERN = r"(?is)<td\b[^>]*>(.*?)(?=</?td\b|\z)"
+TAG_PATTERN = r"<[^>]*>"
+# White space by its Unicode property, no-break spaces included.
+WHITE_SPACE_PATTERN = r"(?U)\s+"
 TOKEN_PATTERN = r"(?U)\S+"
 DIGITS_PATTERN = r"^[0-9]+$"
 
@@ -111,3 +118,22 @@ def count_from_token(token: Column | str) -> Column:
     """The token as a count when it is only ASCII digits, else 0."""
     t = _col(token)
     return F.coalesce(F.when(t.rlike(DIGITS_PATTERN), t.try_cast("long")), F.lit(0).cast("long"))
+
+
+def table_rows(html: Column | str, css_class: str) -> Column:
+    """Raw cells of each line of the tables of a class, in document order; comments are left out."""
+    n = re.escape(css_class)
+    pattern = (
+        r"(?is)<table\b[^>]*?\sclass\s*=\s*"
+        rf"""(?:"(?:[^">]*\s)?(?-i:{n})(?:\s[^">]*)?"|'(?:[^'>]*\s)?(?-i:{n})(?:\s[^'>]*)?'|(?-i:{n})(?=[\s>]))"""
+        r"[^>]*>(.*?)</table\s*>"
+    )
+    tables = F.regexp_extract_all(strip_comments(html), F.lit(pattern), 1)
+    rows = F.flatten(F.transform(tables, lambda table: F.regexp_extract_all(table, F.lit(ROW_PATTERN), 1)))
+    return F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(CELL_PATTERN), 1))
+
+
+def cell_text(cell: Column | str) -> Column:
+    """Text of a raw cell: no tags, entities decoded, each run of white space one blank, trimmed."""
+    text = decode_entities(F.regexp_replace(_col(cell), TAG_PATTERN, ""))
+    return F.trim(F.regexp_replace(text, WHITE_SPACE_PATTERN, " "))

@@ -321,6 +321,11 @@ class Crawl:
             self._latest = latest_pages(self.facts, self.roots)
         return self._latest
 
+    @property
+    def latest_requests(self) -> DataFrame:
+        """Which page each request is read from, without anything parsed from it."""
+        return latest_station_pages(self.station_pages, self.roots)
+
     def _latest_of(self, requests: Column) -> DataFrame:
         """Latest pages of some requests only, so that no other page is parsed for them."""
         if self._latest_is_stored:
@@ -353,7 +358,7 @@ def crawl_root_resolution_job(spark, folder: str) -> DataFrame:
 
 
 def latest_station_pages_job(spark, folder: str) -> DataFrame:
-    return latest_station_pages(TableFolder(spark, folder).station_pages, Crawl.of_folder(spark, folder).roots)
+    return Crawl.of_folder(spark, folder).latest_requests
 
 
 def page_counts_job(spark, folder: str) -> DataFrame:
