@@ -18,7 +18,7 @@ from collections.abc import Callable
 import numpy as np
 
 # Characters with the Unicode property White_Space.
-WHITE = "\t-\r \x85\xa0  -     　"
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Pieces of a text that the byte-level split pattern never looks across: a run
 # of other characters with one blank before it, and the white space in between
