@@ -31,6 +31,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PIECES = 500_000
 LONGEST_REMEMBERED = 48
 
+# Symbols that may follow a word. None of them ends a special string such as <|endoftext|>.
+CLOSING_SYMBOLS = ",.;:!?)#*$%&"
+
+
+def _byte_symbols() -> dict[int, int]:
+    """The character by which byte-level vocabularies write each byte: itself if printable, else the next from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: 256 + n for n, byte in enumerate(sorted({*range(256)} - printable))}
+
+
+BYTE_SYMBOLS = _byte_symbols()
+
 
 class _PieceIds(dict):
     """Little-endian unsigned 32-bit ids by piece, encoded when first asked for."""
@@ -40,9 +52,10 @@ class _PieceIds(dict):
         self.encode = encode
 
     def __missing__(self, piece):
-        # A comma or full stop after a letter is a token of its own.
-        if piece[-1:] in (",", ".", b",", b".") and piece[-2:-1].isascii() and piece[-2:-1].isalpha():
-            return self[piece[:-1]] + self[piece[-1:]]
+        # No token spans a letter and the symbols after it.
+        stem = piece.rstrip(CLOSING_SYMBOLS if isinstance(piece, str) else CLOSING_SYMBOLS.encode())
+        if len(stem) < len(piece) and stem[-1:].isascii() and stem[-1:].isalpha():
+            return self[stem] + self[piece[len(stem) :]]
         ids = np.asarray(self.encode(piece), "<u4").tobytes()
         if len(self) < REMEMBERED_PIECES and len(piece) <= LONGEST_REMEMBERED:
             self[piece] = ids
@@ -121,8 +134,9 @@ class Vocabulary:
             # White space is dropped and letters are lowered, so words stand alone.
 
             def word_ids(word: bytes) -> list[int]:
-                if word.isalpha() and word.islower():
-                    return [token.id for token in model.tokenize(word.decode())]
+                lowered = word.decode().lower()
+                if lowered.isalpha() and max(lowered) < "\u0250":  # Latin letters without combining marks
+                    return [token.id for token in model.tokenize(lowered.encode().decode("latin-1").translate(BYTE_SYMBOLS))]
                 return whole(word.decode())
 
             pieces = _PieceIds(word_ids)
