@@ -115,12 +115,11 @@ def signatures(items: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
             needed = 1
         else:
             empty = np.bincount(segment, minlength=count) == 0
-            needed = count - most_differences
-            if empty.sum() < needed:  # similar sets then also share a segment that is not empty
-                needed -= int(empty.sum())
-                found = scramble(sums + places)[~empty]
-            else:
-                found = scramble(sums + places)
+            found = scramble(sums + places)
+            if empty.sum() < count - most_differences:  # similar sets then also share a segment that is not empty
+                found = found[~empty]
+            # A partner may leave its empty segments out, so they are not counted on.
+            needed = max(1, count - most_differences - int(empty.sum()))
         yield band, needed, found >> SIGNATURE_BITS
 
 

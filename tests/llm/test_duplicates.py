@@ -6,8 +6,10 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from tally.llm.exact_dedup import deduplicate
-from tally.llm.set_join import allocation, band_tops, near_duplicate_classes
+from tally.llm.set_join import allocation, band_tops, near_duplicate_classes, signatures
 from tally.llm.staging import new_folder
 from tally.llm.substring_dedup import WINDOW_WORDS, remove_repeated_passages
 from tests.llm.rows import documents, invented, same, stored
@@ -97,6 +99,17 @@ def test_small_sets_are_indexed_with_their_subsets_and_segments_outnumber_differ
         assert segments * (2 if subsets else 1) > top // 4
 
 
+def test_similar_short_sets_find_each_other_without_help_from_others():
+    """Pairs just at the limit of similarity, each as if alone in its table."""
+    random = np.random.default_rng(7)
+    for small, large in ((16, 20), (20, 25)):
+        for _ in range(4000):
+            items = random.integers(0, 1 << 63, large).astype(np.uint64)
+            own, other = ({band: (needed, {*found.tolist()}) for band, needed, found in signatures(part)} for part in (items[:small], items))
+            shared = {band: len(own[band][1] & other[band][1]) for band in own.keys() & other.keys()}
+            assert any(n >= max(own[band][0], other[band][0]) for band, n in shared.items())
+
+
 def test_passages_of_earlier_documents_are_removed(spark):
     rows, first = all_rows(), {}
     last = float("inf")
