@@ -15,7 +15,6 @@ from tally.sources.tables import read_table
 
 # Anyone with the key can tell the values behind the stand-ins: pass a secret one for real data.
 DEFAULT_KEY = b"tally"
-MOST_ATTEMPTS = 20
 
 
 def _name(key: bytes, kind: str, value: str) -> bytes:
@@ -49,13 +48,14 @@ def _stand_ins(rows: DataFrame, key: bytes) -> DataFrame:
 def _with_attempts(rows: DataFrame, key: bytes) -> DataFrame:
     """``rows`` with the attempts that keep different values apart, and values apart from themselves.
 
-    Of values with one stand-in, the first keeps it and the others try again. Only
+    Of values with one stand-in, the first keeps it and the others try again until
+    none is left; later attempts have ever more stand-ins to choose from. Only
     rows with such values are looked at after the first round.
     """
     none = F.lit(None).cast("array<struct<entity: binary, attempt: int>>")
     all_rows = rows.withColumn("attempts", none)
     found = stage(_stand_ins(all_rows, key), "stand-ins")
-    for _ in range(MOST_ATTEMPTS):
+    while True:
         entities = found.groupBy("entity").agg(F.first("stand_in").alias("stand_in"), F.max("attempt").alias("attempt"))
         shared = entities.groupBy("stand_in").agg(F.min("entity").alias("first"), F.count("*").alias("n"))
         clashing = entities.join(shared.where((F.col("n") > 1) | (F.col("first") == F.col("stand_in"))), "stand_in").where(

@@ -4,7 +4,8 @@ A value is rewritten by a keyed permutation of all values of its format: digits
 become digits, Latin, accented and Cyrillic letters letters of their own kind. So
 one value has one stand-in wherever it occurs, two values never share one, and the
 key alone leads back. People's given names come from lists by gender instead, where
-two can meet; ``attempt`` then picks another.
+two can meet; a higher ``attempt`` then invents another, of ever more syllables, so
+there are stand-ins for any number of people.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ GIVEN_NAMES = {
 # Characters that stand in for one another.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûüý", "çñšžß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 HEX = "0123456789abcdef"
+# Formats with few values, or none but the value itself, are left for longer stand-ins after so many attempts.
+SAME_LENGTH_ATTEMPTS = 3
 
 _TITLES = "|".join(re.escape(title) for titles in HONORIFICS.values() for title in titles)
 _NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[-'’][^\W\d_]+)*"
@@ -119,6 +122,23 @@ def _rewritten(value: str, key: bytes, context: str, alphabets=ALPHABETS) -> str
     return "".join(result)
 
 
+def _invented(syllables: int, key: bytes, context: str, script: str = "latin") -> str:
+    """A pronounceable word in lower case."""
+    vowels, consonants = (ALPHABETS[5], ALPHABETS[6]) if script == "cyrillic" else (ALPHABETS[1], ALPHABETS[2])
+    drawn = hashlib.shake_256(hmac.digest(key, context.encode(), "sha256")).digest(2 * syllables)
+    return "".join(consonants[a % len(consonants)] + vowels[b % len(vowels)] for a, b in zip(drawn[::2], drawn[1::2], strict=True))
+
+
+def _cased(new: str, old: str) -> str:
+    return new.upper() if len(old) > 1 and old.isupper() else new.capitalize()
+
+
+def _family_name(family: str, key: bytes, context: str, script: str) -> str:
+    """The stand-in for a family name, the same for all its bearers and never the name itself."""
+    new = _rewritten(family, key, context)
+    return new if new != family else _cased(_invented(4, key, f"{context}|{family.lower()}", script), family)
+
+
 def _check_digit(digits: str) -> int:
     """The digit that completes a card number."""
     doubled = [int(d) * (2 - k % 2) for k, d in enumerate(reversed(digits))]
@@ -136,6 +156,7 @@ def surrogate(entity: Entity, key: bytes, attempt: int = 0) -> str:
     """The stand-in for an entity."""
     kind, value = entity.kind, entity.value
     context = f"{kind}|{attempt}"
+    longer = _invented(attempt - SAME_LENGTH_ATTEMPTS + 1, key, f"{context}|{value}") if attempt >= SAME_LENGTH_ATTEMPTS else ""
     if kind == "ip":
         return ".".join(map(str, _permuted([int(part) for part in value.split(".")], [256] * 4, key, context)))
     if kind == "card":
@@ -152,17 +173,23 @@ def surrogate(entity: Entity, key: bytes, attempt: int = 0) -> str:
     if kind == "email":
         name, _, host = value.rpartition("@")
         host, dot, country = host.rpartition(".")
-        return f"{_rewritten(name, key, context + host.lower())}@{_rewritten(host, key, context)}{dot}{country}"
+        return f"{_rewritten(name, key, context + host.lower())}{longer}@{_rewritten(host, key, context)}{dot}{country}"
     if kind == "iban":
         return value[:2] + _rewritten(value[2:], key, context)
     if kind in ("secret", "key") and not set(value.lower()) - set(HEX):
-        return _rewritten(value, key, context, (HEX,))
+        return _rewritten(value, key, context, (HEX,)) + longer
     if kind.startswith("name"):
         *given, family = value.split(" ")
         script = "cyrillic" if re.search("[а-яё]", value.lower()) else "latin"
-        names = GIVEN_NAMES[script, kind[-1]]
-        drawn = hmac.digest(key, f"{context}|{value.lower()}".encode(), "sha256")
-        picked = [names[drawn[k] % len(names)] for k in range(len(given))]
-        picked = [new.upper() if old.isupper() else new for new, old in zip(picked, given, strict=True)]
-        return " ".join([*picked, _rewritten(family, key, kind)])
-    return _rewritten(value, key, context)
+        new_family = _family_name(family, key, kind, script)
+        seed = f"{context}|{value.lower()}"
+        if attempt and not given:
+            return new_family + _invented(attempt, key, seed, script)
+        if attempt:
+            picked = [_invented(attempt + 1, key, f"{seed}|{k}", script) for k in range(len(given))]
+        else:
+            names = GIVEN_NAMES[script, kind[-1]]
+            drawn = hmac.digest(key, seed.encode(), "sha256")
+            picked = [names[drawn[k] % len(names)] for k in range(len(given))]
+        return " ".join([*(_cased(new, old) for new, old in zip(picked, given, strict=True)), new_family])
+    return _rewritten(value, key, context) + (longer if kind == "secret" else "")
