@@ -48,8 +48,8 @@ PATTERNS = re.compile(
     re.VERBOSE,
 )
 NAMED = re.compile(rf"(?P<title>{_TITLES})\b\.? (?P<name>{_NAME}(?: {_NAME}){{0,2}})")
-# Every pattern but that of names holds one of these characters, which ordinary prose seldom does.
-TRIGGER = re.compile(r"[0-9@:=]")
+# Every pattern but that of names holds one of these characters or prefixes, which ordinary prose seldom does.
+TRIGGER = re.compile(r"[0-9@:=]|AKIA|gh[pousr]_|sk-")
 LONGEST_BEFORE_TRIGGER = 64
 
 
@@ -61,7 +61,7 @@ class Entity(NamedTuple):
 
 
 def _patterned(text: str) -> Iterator[Entity]:
-    """Entities with a fixed format, looked for only around characters that such formats need."""
+    """Entities with a fixed format, looked for only around what such formats need."""
     done = at = 0
     while trigger := TRIGGER.search(text, at):
         at = trigger.start()
