@@ -7,6 +7,7 @@ on all of them. ``run`` writes every stage's result to the shared folder first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tally.llm import bpe, exact_dedup, mixing, quality, set_join
 from tally.llm.staging import join_by_size, new_folder, stage
@@ -14,25 +15,39 @@ from tally.llm.vocabularies import vocabulary_path
 from tally.sources.tables import read_table
 
 
-def _keep(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept_ids``, one for each id and text."""
-    ids = kept_ids.select("doc_id").distinct()
-    return join_by_size(docs, ids, "doc_id", "left_semi", 24)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_number`` for each row, written once so that it stays the same.
+
+    Ids can be missing or repeated, so they do not tell which rows to keep.
+    """
+    return stage(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _keep(numbered: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` whose ``_number`` is in ``kept``."""
+    return join_by_size(numbered, kept.select("_number"), "_number", "left_semi", 24).drop("_number")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _keep(docs, quality.judge(docs).where("kept"))
+    rows = _numbered(docs)
+    return _keep(rows, quality.judge(rows, id_col="_number").where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts keep the document with the largest id."""
-    return _keep(docs, exact_dedup.deduplicate(docs, new_folder(spark, "digest-index")).where("kept"))
+    """Of equal texts keep one row, that with the largest id; a missing id loses to any other."""
+    rows = _numbered(docs)
+    keyed = rows.select(F.struct("doc_id", "_number").alias("row"), "text")  # null is the least
+    verdicts = exact_dedup.deduplicate(keyed, new_folder(spark, "digest-index"), id_col="row")
+    return _keep(rows, verdicts.where("kept").select("row._number"))
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near duplicates keep the document with the smallest id."""
-    return _keep(docs, set_join.near_duplicate_classes(docs).where("doc_id = component_id"))
+    """Of near duplicates keep one row, that with the smallest id; a missing id loses to any other."""
+    rows = _numbered(docs)
+    keyed = rows.select(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_number").alias("row"), "text")
+    classes = set_join.near_duplicate_classes(keyed, id_col="row")
+    return _keep(rows, classes.where("row._number = component_id._number").select("row._number"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
