@@ -105,6 +105,7 @@ class BlockLabeller:
     """Weights and the passes through them. Pages of a batch are padded to the longest."""
 
     def __init__(self, seed: int = 1):
+        self.trained = False
         random = np.random.default_rng(seed)
         scale = 1 / np.sqrt(INPUTS / 8)
         self.weights = {"out": random.normal(0, 0.2, 2 * HIDDEN + 1).astype(np.float32)}
@@ -169,6 +170,8 @@ class BlockLabeller:
         """For each page, which of its blocks are main text."""
         result: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted((n for n, page in enumerate(pages) if page), key=lambda n: len(pages[n]))
+        if order and not self.trained:
+            raise ValueError("cannot tell main text: there was no page with an article or main element to learn from")
         for first in range(0, len(order), BATCH_PAGES):
             chosen = order[first : first + BATCH_PAGES]
             x, mask = padded([vectors(pages[n]) for n in chosen])
@@ -207,4 +210,5 @@ def train(pages: list[list[Block]], steps: int = 150, batch: int = 24, rate: flo
             second += 0.01 * (gradient**2 - second)
             step_size = rate * min(1.0, 3 * (1 - step / (steps + 1)))
             model.weights[name] -= step_size * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+    model.trained = True
     return model

@@ -22,12 +22,13 @@ SAMPLE_PAGE_CHARACTERS = 100_000
 
 
 def fit_labeller(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> BlockLabeller:
-    """Train on about ``sample_pages`` pages with an ``article`` or ``main`` element, chosen by hash."""
-    marked = pages.select(F.col(html_col).alias("html")).where(
-        F.lower("html").rlike("<(article|main)[ >]") & (F.length("html") <= SAMPLE_PAGE_CHARACTERS)
-    )
-    share = min(1.0, 1.5 * sample_pages / max(pages.count(), 1))
-    chosen = marked.where(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) <= int(share * (1 << 30))).limit(sample_pages)
+    """Train on ``sample_pages`` different pages with an ``article`` or ``main`` element, chosen by hash, or on all if there are fewer."""
+    short = pages.select(F.col(html_col).alias("html")).where(F.length("html") <= SAMPLE_PAGE_CHARACTERS)
+    marked, page_hash = F.lower("html").rlike("<(article|main)[ >]"), F.xxhash64("html")
+    lowest = short.where(marked).select(page_hash.alias("hash")).distinct().orderBy("hash").limit(sample_pages).collect()
+    if not lowest:
+        return train([])
+    chosen = short.where(page_hash <= lowest[-1]["hash"]).where(marked).distinct()
     return train([blocks(page) for page in sorted(row.html for row in chosen.collect())])
 
 
@@ -35,6 +36,7 @@ def main_text(pages: DataFrame, labeller: BlockLabeller, id_col: str = "page_id"
     """One row per page: its id and ``text``, the blocks labelled as main text joined by blanks.
 
     Pages that are null, empty or without main text give an empty text; repeated rows stay.
+    A labeller that had no pages to learn from fails at the first page with text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
