@@ -19,6 +19,8 @@ DEFAULT_KEY = b"tally"
 
 def _name(key: bytes, kind: str, value: str) -> bytes:
     """Names a value in intermediate tables, which thus hold no personal data."""
+    if kind.startswith("name-") and " " not in value:
+        kind = "name"  # a family name is one value for all its bearers
     return hmac.digest(key, f"{kind}\0{value}".encode(), "sha256")[:16]
 
 
@@ -34,7 +36,7 @@ def _stand_ins(rows: DataFrame, key: bytes) -> DataFrame:
                     name = _name(key, entity.kind, canonical(entity))
                     attempt = tried.get(name, 0)
                     new = entity._replace(value=surrogate(entity, key, attempt))
-                    found.append((row, name, _name(key, entity.kind, canonical(new)), attempt))
+                    found.append((row, name, _name(key, entity.kind.partition("-")[0], canonical(new)), attempt))
             columns = list(zip(*set(found), strict=True)) if found else [[]] * 4
             types = (pa.int64(), pa.binary(), pa.binary(), pa.int32())
             yield pa.RecordBatch.from_arrays(

@@ -19,12 +19,15 @@ from typing import NamedTuple
 HONORIFICS = {
     "m": ("Mr", "Mister", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Don", "Господин", "г-н"),
     "f": ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mademoiselle", "Señora", "Sra", "Doña", "Госпожа", "г-жа"),
+    "n": ("Dr", "Doctor", "Doktor", "Prof", "Professor", "Mx", "Rev", "Reverend", "Доктор", "Профессор", "д-р"),
 }
 GIVEN_NAMES = {
     ("latin", "m"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Martin Noel Oscar Paul Rafael Simon Tobias Viktor".split(),
     ("latin", "f"): "Alba Bianca Clara Diana Elena Flora Greta Helena Ida Julia Karla Lena Maria Nora Olivia Paula Rosa Sofia Tamara Vera".split(),
     ("cyrillic", "m"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Никита Олег Павел Роман Семён Тимур".split(),
     ("cyrillic", "f"): "Алла Белла Вера Галина Дарья Ева Жанна Зоя Инна Клара Лидия Мария Нина Ольга Полина Раиса".split(),
+    ("latin", "n"): "Alex Andrea Charlie Dominique Eden Frankie Jamie Jordan Kim Luca Morgan Noa Quinn Robin Sascha Taylor".split(),
+    ("cyrillic", "n"): "Женя Саша Валя Слава Шура Паша".split(),
 }
 # Characters that stand in for one another.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûüý", "çñšžß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
@@ -33,7 +36,9 @@ HEX = "0123456789abcdef"
 SAME_LENGTH_ATTEMPTS = 3
 
 _TITLES = "|".join(re.escape(title) for titles in HONORIFICS.values() for title in titles)
-_NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[-'’][^\W\d_]+)*"
+# "Don" is also a given name.
+_MORE_TITLES = "|".join(re.escape(title) for titles in HONORIFICS.values() for title in titles if title != "Don")
+_NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[-'’](?!s\b)[^\W\d_]+)*"
 PATTERNS = re.compile(
     rf"""
     (?P<email>(?<![\w.+-])[\w.+-]{{1,64}}@[\w-]+(?:\.[\w-]+)+)
@@ -47,7 +52,12 @@ PATTERNS = re.compile(
     """,
     re.VERBOSE,
 )
-NAMED = re.compile(rf"(?P<title>{_TITLES})\b\.? (?P<name>{_NAME}(?: {_NAME}){{0,2}})")
+NAMED = re.compile(
+    rf"(?P<title>(?:{_TITLES})\b\.?(?: (?:{_MORE_TITLES})\b\.?)*) (?!(?:{_MORE_TITLES})\b)(?P<name>{_NAME}(?: {_NAME}){{0,2}})"
+)
+LETTERS = re.compile(r"[^\W\d_]+")
+# Three names, each of two parts.
+MOST_NAME_PARTS = 6
 # Every pattern but that of names holds one of these characters or prefixes, which ordinary prose seldom does.
 TRIGGER = re.compile(r"[0-9@:=]|AKIA|gh[pousr]_|sk-")
 LONGEST_BEFORE_TRIGGER = 64
@@ -81,14 +91,37 @@ def _named(text: str) -> Iterator[Entity]:
     """Names of people after a form of address."""
     for match in NAMED.finditer(text):
         if match.start() == 0 or not text[match.start() - 1].isalnum():
-            gender = next(g for g, titles in HONORIFICS.items() if match["title"] in titles)
+            titles = match["title"].replace(".", "").split()
+            genders = [g for title in titles for g, listed in HONORIFICS.items() if title in listed]
+            gender = next((g for g in genders if g != "n"), "n")
             yield Entity(f"name-{gender}", *match.span("name"), match["name"])
 
 
+def _people(text: str) -> Iterator[Entity]:
+    """People named after a form of address, wherever the text mentions them by full or family name."""
+    titled = list(_named(text))
+    if not titled:
+        return
+    kinds: dict[str, str] = {}
+    telling_first = sorted(titled, key=lambda e: e.kind == "name-n")
+    for entity in telling_first:
+        kinds.setdefault(entity.value.lower(), entity.kind)
+    for entity in telling_first:
+        kinds.setdefault(entity.value.split(" ")[-1].lower(), entity.kind)
+    for entity in titled:
+        yield entity._replace(kind=kinds[entity.value.lower()]) if entity.kind == "name-n" else entity
+    parts = [match.span() for match in LETTERS.finditer(text)]
+    for k, (start, _) in enumerate(parts):
+        if not text[start].islower():
+            for _, end in parts[k : k + MOST_NAME_PARTS]:
+                if kind := kinds.get(text[start:end].lower()):
+                    yield Entity(kind, start, end, text[start:end])
+
+
 def find(text: str) -> list[Entity]:
     """Personal data in a text, from left to right and without overlaps."""
     result: list[Entity] = []
-    for entity in sorted([*_patterned(text), *_named(text)], key=lambda e: e.start):
+    for entity in sorted([*_patterned(text), *_people(text)], key=lambda e: (e.start, -e.end)):
         if not result or entity.start >= result[-1].end:
             result.append(entity)
     return result
@@ -181,7 +214,7 @@ def surrogate(entity: Entity, key: bytes, attempt: int = 0) -> str:
     if kind.startswith("name"):
         *given, family = value.split(" ")
         script = "cyrillic" if re.search("[а-яё]", value.lower()) else "latin"
-        new_family = _family_name(family, key, kind, script)
+        new_family = _family_name(family, key, "family", script)
         seed = f"{context}|{value.lower()}"
         if attempt and not given:
             return new_family + _invented(attempt, key, seed, script)
