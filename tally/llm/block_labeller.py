@@ -62,7 +62,7 @@ def vectors(page: list[Block]) -> np.ndarray:
         for label in block.path:
             row[_bin(label, PATH_BINS)] = 1
         words = block.text.split()
-        found = np.bincount([_bin(word, WORD_BINS) for word in words[:64]], minlength=WORD_BINS)
+        found = np.bincount([_bin(word, WORD_BINS) for word in words], minlength=WORD_BINS)
         row[PATH_BINS : PATH_BINS + WORD_BINS] = found / max(found.sum(), 1)
         row[-4:] = (block.link_share, np.log1p(len(words)) / 6, block.text[-1] in ".!?", 1)
     return result
