@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.llm.staging import give_back
 from tally.llm.vocabularies import VocabularyFile, vocabulary_path
 from tally.sources.tables import read_table
 
@@ -32,7 +33,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
 
     key = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return rows.mapInArrow(run, f"id {key}, n_tokens long, ids binary").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(give_back(run), f"id {key}, n_tokens long, ids binary").withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataFrame:
@@ -50,7 +51,7 @@ def decode(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataF
 
     key = encoded.schema[id_col].dataType.simpleString()
     rows = encoded.select(F.col(id_col).alias("id"), "n_tokens", F.coalesce("ids", F.lit(b"")).alias("ids"))
-    return rows.mapInArrow(run, f"id {key}, n_tokens long, ids binary, decoded binary").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(give_back(run), f"id {key}, n_tokens long, ids binary, decoded binary").withColumnRenamed("id", id_col)
 
 
 def round_trip_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.llm.components import connected_components
-from tally.llm.staging import stage
+from tally.llm.staging import give_back, stage
 from tally.llm.word_hashes import WordHashes, scramble
 from tally.operators.joins import lookup_join
 from tally.sources.tables import read_table
@@ -134,7 +134,7 @@ def set_names(docs: DataFrame) -> DataFrame:
             nodes = pa.array([set_id(items) if len(items) else None for items in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), n, nodes], names=["id", "n_shingles", "node"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long")
+    return docs.mapInArrow(give_back(run), f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long")
 
 
 def index_segments(docs: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def index_segments(docs: DataFrame) -> DataFrame:
                 arrays = [pa.array(np.concatenate(column).astype(kind)) for column, kind in zip(columns, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["signature", "node", "band", "needed"])
 
-    return docs.select("text").mapInArrow(run, "signature long, node long, band int, needed int")
+    return docs.select("text").mapInArrow(give_back(run), "signature long, node long, band int, needed int")
 
 
 def families(index: DataFrame) -> DataFrame:
@@ -224,7 +224,7 @@ def verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
             nodes = pa.array([set_id(items) if len(items) else None for items in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([nodes, batch.column(0)], names=["node", "text"])
 
-    named = docs.select("text").mapInArrow(name, "node long, text string")
+    named = docs.select("text").mapInArrow(give_back(name), "node long, text string")
     texts = lookup_join(named, stage(placed, "set-places"), "node", "inner")
     texts = stage(texts.groupBy("node", "root", "blocks", "block").agg(F.first("text").alias("text")), "family-texts")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -8,7 +8,9 @@ table's true size.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def give_back(run: Callable) -> Callable:
+    """``run``, a function for ``mapInArrow``, whose worker returns unused memory to the system when a task ends.
+
+    Idle workers keep it otherwise, beside an executor that is busy with other work.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``table``, marked for broadcast if its rows, of ``row_bytes`` each, fit into ``most_bytes``.
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm.staging import join_by_size, stage
+from tally.llm.staging import stage
 from tally.llm.word_hashes import WordHashes, scramble
 from tally.sources.tables import read_table
 
@@ -105,10 +105,12 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             )
 
     runs = stage(rows.mapInArrow(split, f"key long, id {id_type}, first int, n int, anchor long, content long"), "window-runs")
+    # Aggregates are written before they are joined: a join then only has to read both
+    # sides, and adaptive execution can split a passage that very many documents share.
     elsewhere = runs.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    shared = stage(runs.join(elsewhere.select("anchor"), "anchor"), "shared-runs")
+    shared = stage(runs.join(stage(elsewhere.select("anchor"), "shared-anchors"), "anchor"), "shared-runs")
     contents = stage(shared.groupBy("anchor", "content", "n").agg(F.min("id").alias("first_id")), "run-contents")
-    varied = contents.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
+    varied = stage(contents.groupBy("anchor").agg((F.count("*") > 1).alias("varied")), "varied-anchors")
     judged = stage(
         shared.join(contents, ["anchor", "content", "n"])
         .withColumn("repeated", _earlier(F.col("first_id"), F.col("id")))
@@ -142,10 +144,10 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
                     names=["key", "id", "first", "window"],
                 )
 
-    texts = join_by_size(rows, unsure, "key", "inner", 32 + 16 * F.size("spans")).select("key", "id", "text", "spans")
+    texts = rows.join(stage(unsure, "unsure-spans").hint("merge"), "key").select("key", "id", "text", "spans")
     single = stage(texts.mapInArrow(windows, f"key long, id {id_type}, first int, window long"), "single-windows")
     counted = single.groupBy("window").agg(F.min("id").alias("first_id"), F.min("key").alias("low"), F.max("key").alias("high"))
-    repeated = single.join(counted.where("low < high"), "window").where(_earlier(F.col("first_id"), F.col("id")))
+    repeated = single.join(stage(counted.where("low < high").select("window", "first_id"), "repeated-windows"), "window").where(_earlier(F.col("first_id"), F.col("id")))
     found = judged.where("repeated").select("key", "first", "n").unionByName(repeated.select("key", "first", F.lit(1).alias("n")))
     return found.groupBy("key").agg(F.collect_set(span).alias("spans"))
 
@@ -185,7 +187,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["id", "n_words", "n_removed", "kept", "removed"])
 
-    joined = join_by_size(rows, repeated_spans(rows), "key", "left", 32 + 16 * F.size("spans")).select("id", "text", "spans")
+    joined = rows.join(stage(repeated_spans(rows), "repeated-spans").hint("merge"), "key", "left").select("id", "text", "spans")
     kind = rows.schema["id"].dataType.simpleString()
     result = joined.mapInArrow(
         cut, f"id {kind}, n_words long, n_removed long, kept string, removed array<struct<first: int, n: int>>"

@@ -28,7 +28,7 @@ SPACED_PIECES = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 250_000
 LONGEST_REMEMBERED = 48
 
 # Symbols that may follow a word. None of them ends a special string such as <|endoftext|>.
