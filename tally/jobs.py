@@ -7,7 +7,7 @@ call the module functions directly for other values.
 
 from __future__ import annotations
 
-from tally.plans import cities, coverage, crawl, files, ingest, membership, population, quality, station_register, stations
+from tally.plans import cities, coverage, crawl, files, ingest, membership, population, publication, quality, revisions, station_register, stations
 
 JOBS = {
     "coverage_by_flags": coverage.coverage_by_flags_job,
@@ -49,6 +49,11 @@ JOBS = {
     "age_pyramid": population.age_pyramid_job,
     "active_persons_by_carrier_month": population.active_persons_by_carrier_month_job,
     "membership_spells": membership.membership_spells_job,
+    "carrier_switches": membership.carrier_switches_job,
+    "concurrent_coverage": membership.concurrent_coverage_job,
+    "publishable_coverage": publication.publishable_coverage_job,
+    "coverage_revisions": revisions.coverage_revisions_job,
+    "incremental_coverage": revisions.incremental_coverage_job,
     "joining_cohort_retention": membership.joining_cohort_retention_job,
     "person_master": membership.person_master_job,
     "crawl_root_resolution": crawl.crawl_root_resolution_job,
@@ -58,6 +63,7 @@ JOBS = {
     "city_catalog": crawl.city_catalog_job,
     "crawl_request_frontier": crawl.crawl_request_frontier_job,
     "missing_page_requests": crawl.missing_page_requests_job,
+    "listing_page_requests": crawl.listing_page_requests_job,
     "page_parse_failures": crawl.page_parse_failures_job,
     "failed_fetches": crawl.failed_fetches_job,
     "crawl_run_summary": crawl.crawl_run_summary_job,

@@ -60,7 +60,7 @@ def _flag_sums(rows: DataFrame, keys, age: Column, total: bool = False) -> DataF
     return aged.groupBy(*keys).agg(*aggs)
 
 
-def _resum(df: DataFrame, keys, measures) -> DataFrame:
+def resum(df: DataFrame, keys, measures) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
 
 
@@ -77,7 +77,7 @@ def coverage_by_flags(beneficiaries: DataFrame, state_regions: DataFrame, as_of=
     rows = beneficiaries.select("TP_SEXO", "DT_NASCIMENTO", "SG_UF")
     age = age_by_days(strict_date("DT_NASCIMENTO"), as_of)
     partial = _flag_sums(rows, ["TP_SEXO", "SG_UF"], age)
-    report = _resum(with_region(partial, state_regions), FLAG_KEYS, FLAG_COLUMNS)
+    report = resum(with_region(partial, state_regions), FLAG_KEYS, FLAG_COLUMNS)
     return report.select(*FLAG_KEYS, *FLAG_COLUMNS)
 
 
@@ -98,13 +98,16 @@ def coverage_flags_by_state(beneficiaries: DataFrame, as_of=DEFAULT_AS_OF) -> Da
     return _flag_sums(rows, ["TP_SEXO", "SG_UF"], age_by_days(strict_date("DT_NASCIMENTO"), as_of))
 
 
+def month_flag_sums(rows: DataFrame, keys) -> DataFrame:
+    """Flag sums and ``TOTAL`` per key, ages taken on the last day of each row's month."""
+    return _flag_sums(rows, keys, age_by_days(strict_date("DT_NASCIMENTO"), month_end("ref_month")), total=True)
+
+
 def coverage_by_month(beneficiaries: DataFrame, state_regions: DataFrame) -> DataFrame:
     """Flag-variant counts per extract month, ages taken on the month's last day."""
-    rows = beneficiaries.select("ref_month", "TP_SEXO", "DT_NASCIMENTO", "SG_UF")
-    age = age_by_days(strict_date("DT_NASCIMENTO"), month_end("ref_month"))
-    partial = _flag_sums(rows, ["ref_month", "TP_SEXO", "SG_UF"], age, total=True)
+    partial = month_flag_sums(beneficiaries, ["ref_month", "TP_SEXO", "SG_UF"])
     keys = ["ref_month", *FLAG_KEYS]
-    return _resum(with_region(partial, state_regions), keys, [*FLAG_COLUMNS, "TOTAL"]).select(
+    return resum(with_region(partial, state_regions), keys, [*FLAG_COLUMNS, "TOTAL"]).select(
         *keys, *FLAG_COLUMNS, "TOTAL"
     )
 
@@ -145,7 +148,7 @@ def coverage_by_modality(
     types = carriers.select("CD_OPERADORA", "MODALIDADE")
     typed = with_region(partial.join(types, "CD_OPERADORA", "left"), state_regions)
     keys = ["MODALIDADE", "REGIAO"]
-    return _resum(typed, keys, [*FLAG_COLUMNS, "TOTAL"]).select(*keys, *FLAG_COLUMNS, "TOTAL")
+    return resum(typed, keys, [*FLAG_COLUMNS, "TOTAL"]).select(*keys, *FLAG_COLUMNS, "TOTAL")
 
 
 def coverage_by_state_active_persons(beneficiaries: DataFrame, state_regions: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ from tally.operators.joins import lookup_join
 from tally.sources.tables import TableFolder
 
 LANDING = ""
+# Stations on one result page.
+PAGE_SIZE = 10
 STORED_FIELDS = (
     "page_id",
     "fetched_at",
@@ -196,6 +198,30 @@ def city_requests(cities: DataFrame) -> DataFrame:
     )
 
 
+def listing_page_requests(c: "Crawl", page_size: int = PAGE_SIZE) -> DataFrame:
+    """The further result pages of each city search that are still to be fetched.
+
+    A search's stored page shows its first ``page_size`` stations and prints how many there
+    are. Pages that the logical run has fetched successfully are left out.
+    """
+    roots = c.runs.where(wants(F.col("targets"), "top_cities")).select("root_crawl_id")
+    cities = city_requests(c.cities).join(roots, "root_crawl_id", "left_semi").select("root_crawl_id", "form_body").distinct()
+    of_city = (F.col("form_body") != LANDING) & ~F.col("form_body").contains("&sMunicipio=0&")
+    first = c.latest_of(of_city).where("http_status = 200").select("root_crawl_id", "form_body", "Postos")
+    pages = F.ceil(F.col("Postos") / page_size)
+    further = cities.join(first, ["root_crawl_id", "form_body"]).where(pages > 1).select(
+        "root_crawl_id", F.col("form_body").alias("city_form_body"), F.explode(F.sequence(F.lit(2).cast("long"), pages)).alias("page")
+    )
+    requests = further.select(
+        "root_crawl_id",
+        F.replace("city_form_body", F.lit("&p=1&"), F.concat(F.lit("&p="), F.col("page").cast("string"), F.lit("&"))).alias("form_body"),
+        "city_form_body",
+        "page",
+    )
+    fetched = c.station_pages.where((F.col("http_status") == 200) & of_city).select("crawl_id", "form_body")
+    return requests.join(with_roots(fetched, c.roots), ["root_crawl_id", "form_body"], "left_anti")
+
+
 def wants(targets: Column, *names: str) -> Column:
     """True when a run's target list holds any of the names."""
     cond = F.lit(False)
@@ -326,7 +352,7 @@ class Crawl:
         """Which page each request is read from, without anything parsed from it."""
         return latest_station_pages(self.station_pages, self.roots)
 
-    def _latest_of(self, requests: Column) -> DataFrame:
+    def latest_of(self, requests: Column) -> DataFrame:
         """Latest pages of some requests only, so that no other page is parsed for them."""
         if self._latest_is_stored:
             return self._latest
@@ -335,13 +361,13 @@ class Crawl:
     @property
     def facets(self) -> DataFrame:
         if self._facets is None:
-            self._facets = facet_catalog(self._latest_of(F.col("form_body") == LANDING))
+            self._facets = facet_catalog(self.latest_of(F.col("form_body") == LANDING))
         return self._facets
 
     @property
     def cities(self) -> DataFrame:
         if self._cities is None:
-            self._cities = city_catalog(self._latest_of(_is_state_request(F.col("form_body"))), self.facets)
+            self._cities = city_catalog(self.latest_of(_is_state_request(F.col("form_body"))), self.facets)
         return self._cities
 
     def share(self, latest: DataFrame) -> "Crawl":
@@ -383,6 +409,10 @@ def missing_page_requests_job(spark, folder: str) -> DataFrame:
     return missing_page_requests(crawl_request_frontier(c.latest, c.facets, c.cities, c.runs), c.latest)
 
 
+def listing_page_requests_job(spark, folder: str) -> DataFrame:
+    return listing_page_requests(Crawl.of_folder(spark, folder))
+
+
 def page_parse_failures_job(spark, folder: str) -> DataFrame:
     return page_parse_failures(Crawl.of_folder(spark, folder).latest)
 

@@ -96,7 +96,7 @@ def beneficiary_quarantine(lines: DataFrame, carriers: DataFrame, state_regions:
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -123,7 +123,7 @@ def merge_lines(spark: SparkSession, table_path: str, batch: DataFrame) -> DataF
     if not checkpoint_dir(spark):
         raise RuntimeError("merge_lines needs spark.checkpoint.dir to stage merged rows")
     incoming = beneficiary_ingest(batch)
-    if _table_exists(spark, table_path):
+    if path_exists(spark, table_path):
         stored = read_line_table(spark, table_path)
         touched = batch.select("source_file").distinct()
         stored = stored.join(touched, "source_file", "left_semi")

@@ -7,7 +7,7 @@ bounded by the number of months, whatever the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.dates import lenient_date, month_end, month_number, month_of_number
@@ -18,6 +18,8 @@ from tally.plans.regions import with_clean_state
 from tally.sources.tables import TableFolder
 
 ACTIVE = "ATIVO"
+# Months that may lie between leaving one carrier and joining the next.
+SWITCH_MONTHS = 3
 
 
 def membership_spells(beneficiaries: DataFrame) -> DataFrame:
@@ -49,6 +51,53 @@ def membership_spells(beneficiaries: DataFrame) -> DataFrame:
     )
 
 
+def carrier_switches(beneficiaries: DataFrame, n: int = SWITCH_MONTHS) -> DataFrame:
+    """People who left one carrier and joined another within ``n`` months, before or after.
+
+    A break of up to ``n`` months with the same carrier is neither. Memberships in the
+    first month of the extracts may be older, so nobody joins there. Each leaving is
+    looked up in the months around it, so a person's spells are never compared all with all.
+    """
+    one_carrier = Window.partitionBy("ID_BENEFICIARIO", "CD_OPERADORA").orderBy("first")
+    spells = (
+        membership_spells(beneficiaries)
+        .withColumns({"first": month_number("first_month"), "last": month_number("last_month")})
+        .withColumns({"back": F.lead("first").over(one_carrier), "before": F.lag("last").over(one_carrier)})
+    )
+    earliest = beneficiaries.select(F.min(month_number("ref_month"))).scalar()
+    away = F.coalesce(F.col("back") - F.col("last") > n, F.lit(True))
+    left = spells.where(~F.col("ongoing") & away).select(
+        "ID_BENEFICIARIO",
+        F.col("CD_OPERADORA").alias("from_carrier"),
+        F.col("last").alias("left"),
+        F.explode(F.sequence(F.col("last") - n, F.col("last") + n)).alias("joined"),
+    )
+    new = F.coalesce(F.col("first") - F.col("before") > n, F.lit(True))
+    joined = spells.where((F.col("first") > earliest) & new).select(
+        "ID_BENEFICIARIO", F.col("CD_OPERADORA").alias("to_carrier"), F.col("first").alias("joined"), "last"
+    )
+    return left.join(joined, ["ID_BENEFICIARIO", "joined"]).where("from_carrier <> to_carrier AND last > left").select(
+        "ID_BENEFICIARIO",
+        "from_carrier",
+        "to_carrier",
+        month_of_number("left").alias("left_month"),
+        month_of_number("joined").alias("joined_month"),
+        (F.col("joined") - F.col("left")).alias("gap"),
+    )
+
+
+def concurrent_coverage(beneficiaries: DataFrame) -> DataFrame:
+    """How many people hold exactly so many memberships (carrier and plan) in each month."""
+    lines = latest_lines(
+        beneficiaries.select(
+            "source_file", "line_no", "loaded_at", "ref_month", "ID_BENEFICIARIO", "CD_OPERADORA", "NM_PLANO", "TP_SITUACAO"
+        )
+    )
+    held = lines.where(F.col("TP_SITUACAO") == ACTIVE).select("ref_month", "ID_BENEFICIARIO", "CD_OPERADORA", "NM_PLANO").distinct()
+    people = held.groupBy("ref_month", "ID_BENEFICIARIO").agg(F.count("*").alias("memberships"))
+    return people.groupBy("ref_month", "memberships").agg(F.count("*").alias("persons"))
+
+
 def joining_cohort_retention(beneficiaries: DataFrame) -> DataFrame:
     """How many people of each joining month are active in every later month of the extracts."""
     active = beneficiaries.where(F.col("TP_SITUACAO") == ACTIVE)
@@ -111,6 +160,14 @@ def membership_spells_job(spark, folder: str) -> DataFrame:
     return membership_spells(TableFolder(spark, folder).beneficiaries)
 
 
+def carrier_switches_job(spark, folder: str) -> DataFrame:
+    return carrier_switches(TableFolder(spark, folder).beneficiaries)
+
+
+def concurrent_coverage_job(spark, folder: str) -> DataFrame:
+    return concurrent_coverage(TableFolder(spark, folder).beneficiaries)
+
+
 def joining_cohort_retention_job(spark, folder: str) -> DataFrame:
     return joining_cohort_retention(TableFolder(spark, folder).beneficiaries)
 

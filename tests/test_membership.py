@@ -105,3 +105,24 @@ def test_profile_and_summary_scan_without_copying_rows(spark):
         assert "Expand" not in df._jdf.queryExecution().executedPlan().toString()
     assert found(profile.where(F.col("column_name").isin("TP_SEXO", "NM_PLANO"))) == [("NM_PLANO", 0, 0, None, None), ("TP_SEXO", 2, 2, "F", "m")]
     assert found(summary) == [(3, 2, 2, 3, 2, 3, 2, 0)]
+
+
+def test_switches_look_both_ways_in_time_and_forgive_short_breaks(spark):
+    rows = extract(spark, [
+        # "a" overlaps two carriers by a month, "b" is without one for three months.
+        ("a", "202101", {}), ("a", "202102", {}), ("a", "202102", {"CD_OPERADORA": 2}), ("a", "202103", {"CD_OPERADORA": 2}),
+        ("b", "202012", {}), ("b", "202104", {"CD_OPERADORA": 2}), ("c", "202012", {}), ("c", "202105", {"CD_OPERADORA": 2}),
+        # "d" comes back after three months, so nothing was left; "e" only goes to the one it stays with.
+        ("d", "202012", {}), ("d", "202103", {}), ("d", "202101", {"CD_OPERADORA": 2}), ("e", "202101", {}), ("e", "202102", {}),
+        ("e", "202101", {"CD_OPERADORA": 2}), ("z", "202106", {}),
+    ])
+    assert found(membership.carrier_switches(rows)) == [("a", 1, 2, "202102", "202102", 0), ("e", 2, 1, "202101", "202101", 0)]
+    assert ("b", 1, 2, "202012", "202104", 4) in found(membership.carrier_switches(rows, 4))
+
+
+def test_memberships_held_at_once(spark):
+    rows = extract(spark, [
+        ("a", "202101", {"NM_PLANO": "x"}), ("a", "202101", {"NM_PLANO": "X"}), ("a", "202101", {}), ("a", "202101", {}),
+        ("b", "202101", {}), ("c", "202101", {"TP_SITUACAO": "INATIVO"}), ("b", "202102", {"NM_PLANO": "x", "CD_OPERADORA": 2}),
+    ])
+    assert found(membership.concurrent_coverage(rows)) == [("202101", 1, 1), ("202101", 3, 1), ("202102", 1, 1)]

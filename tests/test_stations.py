@@ -134,3 +134,16 @@ def test_run_to_run_changes(c):
               for r in stations.state_count_changes(c).collect()}
     assert counts["AC"] == (11, 10, 1)
     assert counts["MG '"] == (0, None, None)
+
+
+def test_further_result_pages_are_listed_until_fetched(spark):
+    runs, pages = fx.tables(spark)
+    city = fx.body(sEstado="61", sMunicipio="6101")
+    third = [(90, 2, fx.at(120), 200, city.replace("p=1", "p=3"), fx.page()), (91, 2, fx.at(121), 503, city.replace("p=1", "p=2"), "")]
+    c = Crawl(runs, pages.unionByName(spark.createDataFrame(third, pages.schema)))
+    # Two cities have 12 stations each; the others fit on one page or print no readable count.
+    expected = {(1, fx.body(sEstado="61", sMunicipio=m, p="2"), fx.body(sEstado="61", sMunicipio=m), 2) for m in ("6101", "6104")}
+    assert {tuple(r) for r in crawl.listing_page_requests(c).collect()} == expected
+    found = {(r.city_form_body, r.page) for r in crawl.listing_page_requests(c, 5).collect()}
+    cities = {fx.body(sEstado="61", sMunicipio=m) for m in ("6101", "6104")}
+    assert found == {(body, page) for body in cities for page in (2, 3)} - {(city, 3)} | {(fx.body(sEstado="11", sMunicipio="1101"), 2)}
