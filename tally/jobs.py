@@ -7,7 +7,21 @@ call the module functions directly for other values.
 
 from __future__ import annotations
 
-from tally.plans import cities, coverage, crawl, files, ingest, membership, population, publication, quality, revisions, station_register, stations
+from tally.plans import (
+    cities,
+    coverage,
+    crawl,
+    files,
+    ingest,
+    membership,
+    population,
+    publication,
+    quality,
+    revisions,
+    station_identity,
+    station_register,
+    stations,
+)
 
 JOBS = {
     "coverage_by_flags": coverage.coverage_by_flags_job,
@@ -80,6 +94,7 @@ JOBS = {
     "catalog_changes_between_runs": stations.catalog_changes_between_runs_job,
     "state_count_changes": stations.state_count_changes_job,
     "stations_per_thousand_beneficiaries": stations.stations_per_thousand_beneficiaries_job,
+    "station_identity": station_identity.station_identity_job,
     "station_register": station_register.station_register_job,
     "city_label_match": cities.city_label_match_job,
     "duplicate_city_names": cities.duplicate_city_names_job,

@@ -62,3 +62,24 @@ def resolve_roots(
         F.when(F.col("done"), F.col("a")).alias(root_col),
         F.when(F.col("done") & F.col("a").isNotNull(), F.col("d")).cast("int").alias(depth_col),
     )
+
+
+def connected_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Every ``node`` with its ``root``: the least node that links between ``a`` and ``b`` connect it with.
+
+    Each round takes over the least root among the neighbours, then the root of that
+    root, so even long chains need few rounds.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    roots = nodes.select("node", F.col("node").alias("root"))
+    while True:
+        near = both.join(roots, both["b"] == roots["node"]).groupBy("a").agg(F.min("root").alias("near"))
+        stepped = roots.join(near, roots["node"] == near["a"], "left").select(
+            "node", F.col("root").alias("before"), F.least("root", "near").alias("via")
+        )
+        stepped = materialize(stepped)
+        further = stepped.select(F.col("node").alias("via"), F.col("via").alias("root"))
+        jumped = materialize(stepped.join(further, "via").select("node", "before", "root"))
+        roots = jumped.select("node", "root")
+        if jumped.where("root <> before").isEmpty():
+            return roots
