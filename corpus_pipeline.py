@@ -6,6 +6,7 @@ on all of them. ``run`` writes every stage's result to the shared folder first.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +17,22 @@ from tally.sources.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``_number`` for each row, written once so that it stays the same.
+    """``docs`` with a ``_number`` for each row: its file and its place there.
 
-    Ids can be missing or repeated, so they do not tell which rows to keep.
+    Ids can be missing or repeated, so they do not tell which rows to keep. A stored
+    table needs no copy for this, as its rows stay where they are. ``docs`` that do not
+    come from files are written first; rows that a join has multiplied must be, too.
     """
-    return stage(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.select("*", place.alias("_number"))
+    except AnalysisException:
+        return stage(docs, "documents").select("*", place.alias("_number"))
 
 
 def _keep(numbered: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``numbered`` whose ``_number`` is in ``kept``."""
-    return join_by_size(numbered, kept.select("_number"), "_number", "left_semi", 24).drop("_number")
+    return join_by_size(numbered, kept.select("_number"), "_number", "left_semi", 32).drop("_number")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
