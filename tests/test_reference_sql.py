@@ -10,7 +10,7 @@ from tests.helpers import data_dir, diff, duck, spark_rows, sql_rows
 
 # Jobs whose rules make them fail on tables holding an unreadable birth date.
 FAILING_ON_DIRTY_DATES = {"coverage_by_band", "coverage_cumulative"}
-STREAMS = {"coverage_flags_stream", "file_arrival_stream"}
+STREAMS = {"coverage_flags_stream", "file_arrival_stream", "stalled_crawls"}
 
 
 def _cases():
