@@ -33,6 +33,8 @@ def _stand_ins(rows: DataFrame, key: bytes) -> DataFrame:
             for row, text, attempts in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
                 tried = {a["entity"]: a["attempt"] for a in attempts or ()}
                 for entity in find(text):
+                    if entity.person:  # part of a name that the text also gives in full
+                        continue
                     name = _name(key, entity.kind, canonical(entity))
                     attempt = tried.get(name, 0)
                     new = entity._replace(value=surrogate(entity, key, attempt))

@@ -6,10 +6,15 @@ one value has one stand-in wherever it occurs, two values never share one, and t
 key alone leads back. People's given names come from lists by gender instead, where
 two can meet; a higher ``attempt`` then invents another, of ever more syllables, so
 there are stand-ins for any number of people.
+
+People are found by a form of address, and then wherever the same text gives any of
+their names with a capital, even where it is a common word ("Will", "May"). People who
+are never addressed, and birth dates that are not called so, are not found.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import hmac
 import re
@@ -29,9 +34,12 @@ GIVEN_NAMES = {
     ("latin", "n"): "Alex Andrea Charlie Dominique Eden Frankie Jamie Jordan Kim Luca Morgan Noa Quinn Robin Sascha Taylor".split(),
     ("cyrillic", "n"): "Женя Саша Валя Слава Шура Паша".split(),
 }
+# Words inside family names, which stay as they are.
+PARTICLES = "de del della di da do dos das du la le van von der den ter ten zu bin ibn al el y e фон де".split()
 # Characters that stand in for one another.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûüý", "çñšžß", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ")
 HEX = "0123456789abcdef"
+FIRST_YEAR, YEARS = 1900, 130
 # Formats with few values, or none but the value itself, are left for longer stand-ins after so many attempts.
 SAME_LENGTH_ATTEMPTS = 3
 
@@ -39,28 +47,36 @@ _TITLES = "|".join(re.escape(title) for titles in HONORIFICS.values() for title
 # "Don" is also a given name.
 _MORE_TITLES = "|".join(re.escape(title) for titles in HONORIFICS.values() for title in titles if title != "Don")
 _NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[-'’](?!s\b)[^\W\d_]+)*"
+_NAMES = rf"(?:(?:{'|'.join(PARTICLES)}) )*{_NAME}"
+_STREETS = "Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Square|Sq|Place|Pl|Terrace|Way"
 PATTERNS = re.compile(
     rf"""
     (?P<email>(?<![\w.+-])[\w.+-]{{1,64}}@[\w-]+(?:\.[\w-]+)+)
     |(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
+    |(?P<ipv6>(?<![\w:.])(?=[0-9A-Fa-f:]{{0,39}}[0-9])(?:(?:[0-9A-Fa-f]{{1,4}}:){{7}}[0-9A-Fa-f]{{1,4}}
+        |[0-9A-Fa-f]{{1,4}}(?::[0-9A-Fa-f]{{1,4}}){{0,5}}::(?:[0-9A-Fa-f]{{1,4}}(?::[0-9A-Fa-f]{{1,4}}){{0,5}})?)(?![\w:]))
+    |(?P<address>(?<![\w.,-])\d{{1,5}}[A-Za-z]?[ ](?:[^\W\d_a-z][\w'’-]{{0,30}}[ ]){{1,4}}(?:{_STREETS})\b)
     |(?P<card>(?<!\d)\d(?:[ -]?\d){{12,18}}(?!\d))
     |(?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,5}}\)|\d{{2,5}})[ .-]?\d{{3,4}}[ .-]\d{{3,4}}(?!\d)|(?<!\w)\+\d{{8,15}}(?!\d))
     |(?P<social>(?<![\d-])\d{{3}}-\d{{2}}-\d{{4}}(?![\d-]))
     |(?P<iban>\b[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?\b)
-    |(?i:\b(?:token|secret|passw(?:or)?d|api[ _-]?key|access[ _-]?key)\b["']?\s*[:=]\s*["']?)(?P<secret>[A-Za-z0-9+/_.-]{{8,}})
     |(?P<key>\b(?:AKIA[A-Z0-9]{{16}}|gh[pousr]_[A-Za-z0-9]{{30,}}|sk-[A-Za-z0-9]{{20,}}))
     """,
     re.VERBOSE,
 )
+SECRET = re.compile(
+    r"""(?i:\b(?:token|secret|passw(?:or)?d|api[ _-]?key|access[ _-]?key)\b["']?\s*[:=]\s*["']?)(?P<secret>[A-Za-z0-9+/_.-]{8,})"""
+)
+LONGEST_SECRET_LABEL = 12
+BORN = re.compile(r"(?i:\b(?:born(?: on)?|birth ?da(?:te|y)|date of birth|d\.?o\.?b\.?)\W{1,5})(?P<birth>(?:\d{4}([-/.])\d{1,2}\2\d{1,2}|\d{1,2}([-/.])\d{1,2}\3\d{4})(?!\d))")
 NAMED = re.compile(
-    rf"(?P<title>(?:{_TITLES})\b\.?(?: (?:{_MORE_TITLES})\b\.?)*) (?!(?:{_MORE_TITLES})\b)(?P<name>{_NAME}(?: {_NAME}){{0,2}})"
+    rf"(?P<title>(?:{_TITLES})\b\.?(?: (?:{_MORE_TITLES})\b\.?)*) (?!(?:{_MORE_TITLES})\b)(?P<name>{_NAMES}(?: {_NAMES})*)"
 )
 LETTERS = re.compile(r"[^\W\d_]+")
-# Three names, each of two parts.
-MOST_NAME_PARTS = 6
 # Every pattern but that of names holds one of these characters or prefixes, which ordinary prose seldom does.
 TRIGGER = re.compile(r"[0-9@:=]|AKIA|gh[pousr]_|sk-")
 LONGEST_BEFORE_TRIGGER = 64
+KEY_PREFIX = re.compile("AKIA|gh[pousr]_|sk-")
 
 
 class Entity(NamedTuple):
@@ -68,6 +84,9 @@ class Entity(NamedTuple):
     start: int
     end: int
     value: str
+    # Of a person mentioned by one of several given names: all names, and which of them it is.
+    person: str = ""
+    part: int = 0
 
 
 def _patterned(text: str) -> Iterator[Entity]:
@@ -75,11 +94,16 @@ def _patterned(text: str) -> Iterator[Entity]:
     done = at = 0
     while trigger := TRIGGER.search(text, at):
         at = trigger.start()
-        start, any_white = at, text[at] in ":="
-        while start > done and at - start < LONGEST_BEFORE_TRIGGER and (text[start - 1] not in " \n\t" or any_white):
-            any_white = any_white and start > at - 16
+        start = at
+        while start > done and at - start < LONGEST_BEFORE_TRIGGER and text[start - 1] not in " \n\t":
             start -= 1
         match = next(filter(None, (PATTERNS.match(text, k) for k in range(start, at + 1))), None)
+        if not match and text[at] in ":=":
+            label = at
+            while label > done and text[label - 1].isspace():
+                label -= 1
+            first = max(done, label - LONGEST_SECRET_LABEL)
+            match = next(filter(None, (SECRET.match(text, k) for k in range(first, label))), None)
         if match:
             yield Entity(match.lastgroup, *match.span(match.lastgroup), match[match.lastgroup])
             done = at = match.end()
@@ -103,25 +127,53 @@ def _people(text: str) -> Iterator[Entity]:
     if not titled:
         return
     kinds: dict[str, str] = {}
+    given: dict[str, tuple[str, str, int]] = {}
     telling_first = sorted(titled, key=lambda e: e.kind == "name-n")
     for entity in telling_first:
         kinds.setdefault(entity.value.lower(), entity.kind)
     for entity in telling_first:
-        kinds.setdefault(entity.value.split(" ")[-1].lower(), entity.kind)
+        *names, family = entity.value.split(" ")
+        kinds.setdefault(family.lower(), entity.kind)
+        for part, name in enumerate(names):
+            if name not in PARTICLES:
+                given.setdefault(name.lower(), (entity.kind, entity.value, part))
+    lengths: dict[str, set[int]] = {}
+    for name in [*kinds, *given]:
+        parts = LETTERS.findall(name)
+        lengths.setdefault(parts[0], set()).add(len(parts))
     for entity in titled:
         yield entity._replace(kind=kinds[entity.value.lower()]) if entity.kind == "name-n" else entity
-    parts = [match.span() for match in LETTERS.finditer(text)]
-    for k, (start, _) in enumerate(parts):
+    between = zip([0, *(e.end for e in titled)], [*(e.start for e in titled), len(text)], strict=True)
+    parts = [match.span() for start, end in between for match in LETTERS.finditer(text, start, end)]
+    for k, (start, first_end) in enumerate(parts):
         if not text[start].islower():
-            for _, end in parts[k : k + MOST_NAME_PARTS]:
-                if kind := kinds.get(text[start:end].lower()):
+            for length in lengths.get(text[start:first_end].lower(), ()):
+                end = parts[min(k + length, len(parts)) - 1][1]
+                name = text[start:end].lower()
+                if kind := kinds.get(name):
                     yield Entity(kind, start, end, text[start:end])
+                elif name in given:
+                    kind, person, part = given[name]
+                    yield Entity(kind, start, end, text[start:end], person, part)
+
+
+def _date(value: str) -> tuple[dt.date, str] | None:
+    """A numeric date and the order of its parts; the day comes before the month where both are possible."""
+    numbers = [int(number) for number in re.findall(r"\d+", value)]
+    for order in ("ymd",) if numbers[0] > 31 else ("dmy", "mdy"):
+        parts = dict(zip(order, numbers, strict=True))
+        try:
+            return dt.date(parts["y"], parts["m"], parts["d"]), order
+        except ValueError:
+            continue
+    return None
 
 
 def find(text: str) -> list[Entity]:
     """Personal data in a text, from left to right and without overlaps."""
     result: list[Entity] = []
-    for entity in sorted([*_patterned(text), *_people(text)], key=lambda e: (e.start, -e.end)):
+    born = [Entity("birth", *match.span("birth"), match["birth"]) for match in BORN.finditer(text) if _date(match["birth"])]
+    for entity in sorted([*born, *_patterned(text), *_people(text)], key=lambda e: (e.start, -e.end)):
         if not result or entity.start >= result[-1].end:
             result.append(entity)
     return result
@@ -180,6 +232,8 @@ def _check_digit(digits: str) -> int:
 
 def canonical(entity: Entity) -> str:
     """What all ways to write an entity have in common, for kinds that are written in several."""
+    if entity.person:
+        return entity.person.lower()
     if entity.kind in ("card", "phone", "iban"):
         return re.sub(r"[^0-9a-z+]", "", entity.value.lower())
     return entity.value if entity.kind in ("secret", "key") else entity.value.lower()
@@ -188,6 +242,9 @@ def canonical(entity: Entity) -> str:
 def surrogate(entity: Entity, key: bytes, attempt: int = 0) -> str:
     """The stand-in for an entity."""
     kind, value = entity.kind, entity.value
+    if entity.person:
+        whole = surrogate(Entity(kind, 0, 0, entity.person), key, attempt)
+        return _cased(whole.split(" ")[entity.part], value)
     context = f"{kind}|{attempt}"
     longer = _invented(attempt - SAME_LENGTH_ATTEMPTS + 1, key, f"{context}|{value}") if attempt >= SAME_LENGTH_ATTEMPTS else ""
     if kind == "ip":
@@ -207,22 +264,38 @@ def surrogate(entity: Entity, key: bytes, attempt: int = 0) -> str:
         name, _, host = value.rpartition("@")
         host, dot, country = host.rpartition(".")
         return f"{_rewritten(name, key, context + host.lower())}{longer}@{_rewritten(host, key, context)}{dot}{country}"
+    if kind == "birth":
+        date, order = _date(value)
+        day = (date - dt.date(FIRST_YEAR, 1, 1)).days % (365 * YEARS)
+        year, day = _permuted([day // 365, day % 365], [YEARS, 365], key, context)
+        new = dt.date(FIRST_YEAR, 1, 1) + dt.timedelta(365 * year + day)
+        fresh = iter([{"y": new.year, "m": new.month, "d": new.day}[part] for part in order])
+        return re.sub(r"\d+", lambda old: str(next(fresh)).zfill(2 if old[0][0] == "0" or len(old[0]) == 2 else 1), value)
+    if kind == "ipv6":
+        return _rewritten(value, key, context, (HEX,))
+    if kind == "address":
+        place, _, street = value.rpartition(" ")
+        return f"{_rewritten(place, key, context)} {street}"
+    if kind == "key":
+        prefix = KEY_PREFIX.match(value)[0]
+        return prefix + _rewritten(value[len(prefix) :], key, context)
     if kind == "iban":
         return value[:2] + _rewritten(value[2:], key, context)
-    if kind in ("secret", "key") and not set(value.lower()) - set(HEX):
+    if kind == "secret" and not set(value.lower()) - set(HEX):
         return _rewritten(value, key, context, (HEX,)) + longer
     if kind.startswith("name"):
         *given, family = value.split(" ")
+        people_names = [name for name in given if name not in PARTICLES]
         script = "cyrillic" if re.search("[а-яё]", value.lower()) else "latin"
         new_family = _family_name(family, key, "family", script)
         seed = f"{context}|{value.lower()}"
-        if attempt and not given:
-            return new_family + _invented(attempt, key, seed, script)
+        if attempt and not people_names:
+            return " ".join([*given, new_family + _invented(attempt, key, seed, script)])
         if attempt:
             picked = [_invented(attempt + 1, key, f"{seed}|{k}", script) for k in range(len(given))]
         else:
             names = GIVEN_NAMES[script, kind[-1]]
             drawn = hmac.digest(key, seed.encode(), "sha256")
-            picked = [names[drawn[k] % len(names)] for k in range(len(given))]
-        return " ".join([*(_cased(new, old) for new, old in zip(picked, given, strict=True)), new_family])
+            picked = [names[drawn[k % len(drawn)] % len(names)] for k in range(len(given))]
+        return " ".join([*(old if old in PARTICLES else _cased(new, old) for new, old in zip(picked, given, strict=True)), new_family])
     return _rewritten(value, key, context) + (longer if kind == "secret" else "")
