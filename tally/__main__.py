@@ -1,11 +1,13 @@
 """Run one report job from the shell.
 
     python -m tally <job> <table-folder> [--out PATH] [--format csv|parquet]
-                    [--as-of YYYY-MM-DD] [--master local[*]] [--checkpoint-dir SHARED_FOLDER]
+                    [--as-of YYYY-MM-DD] [--extracts CSV_FOLDER]
+                    [--master local[*]] [--checkpoint-dir SHARED_FOLDER]
 
 Reports that have a CSV form of their own are written in it, ages are taken on
-the date of ``--as-of`` where a job has one (``today`` is allowed), and without
-``--out`` the first rows are printed. ``python -m tally --list``
+the date of ``--as-of`` where a job has one (today if not given), and without
+``--out`` the first rows are printed. ``--extracts`` names the folder of CSV files
+for the job that reads them. ``python -m tally --list``
 lists the jobs. Jobs that checkpoint or stage tables write under the shared
 folder named by ``spark.checkpoint.dir`` (or ``--checkpoint-dir``); only a
 local master falls back to a fresh temporary folder.
@@ -36,6 +38,7 @@ def main(argv=None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None)
     parser.add_argument("--as-of", type=lambda v: dt.date.today() if v == "today" else dt.date.fromisoformat(v))
+    parser.add_argument("--extracts")
     parser.add_argument("--keep-settings", action="store_true",
                         help="keep the session's shuffle and split settings instead of sizing them to the input")
     parser.add_argument("--list", action="store_true")
@@ -60,7 +63,9 @@ def main(argv=None) -> int:
         apply_scale_settings(spark, args.folder)
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    options = {"as_of": args.as_of} if args.as_of else {}
+    options = {name: value for name, value in (("as_of", args.as_of), ("extracts", args.extracts)) if value}
+    if "as_of" in accepted:
+        options.setdefault("as_of", dt.date.today())
     if args.out and args.format == "csv" and "out" in accepted:
         options["out"] = args.out
     if unknown := options.keys() - accepted.keys():

@@ -30,8 +30,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def date_lit(value: _dt.date | str | Column) -> Column:
-    """A date literal from a ``date``, an ISO string or an existing column."""
+def date_lit(value: _dt.date | str | Column | None) -> Column:
+    """A date literal from a ``date``, an ISO string or an existing column; today without a value."""
+    if value is None:
+        return F.current_date()
     if isinstance(value, Column):
         return value
     if isinstance(value, str):

@@ -11,6 +11,7 @@ from tally.plans import (
     cities,
     coverage,
     crawl,
+    extract_folder,
     files,
     ingest,
     membership,
@@ -37,6 +38,7 @@ JOBS = {
     "coverage_cumulative_skip_bad_dates": coverage.coverage_cumulative_skip_bad_dates_job,
     "merge_partial_counts": coverage.merge_partial_counts_job,
     "coverage_band_by_month": coverage.coverage_band_by_month_job,
+    "coverage_from_extract_folder": extract_folder.coverage_from_extract_folder_job,
     "beneficiary_ingest": ingest.beneficiary_ingest_job,
     "beneficiary_quarantine": ingest.beneficiary_quarantine_job,
     "beneficiary_upsert": ingest.beneficiary_upsert_job,

@@ -38,8 +38,8 @@ from tally.plans.regions import with_clean_state, with_region
 from tally.sources.csv import write_csv, write_indexed_csv
 from tally.sources.tables import TableFolder
 
-# Reference date of the reports unless another is given; fixed so that
-# re-runs over the same extracts give the same ages.
+# Date on which jobs over stored tables take ages unless another is given; fixed so that
+# re-runs over the same extracts agree. The reports themselves default to today.
 DEFAULT_AS_OF = dt.date(2021, 3, 15)
 
 FLAG_KEYS = ("TP_SEXO", "REGIAO")
@@ -67,7 +67,7 @@ def resum(df: DataFrame, keys, measures) -> DataFrame:
 # ---------------------------------------------------------------- flag variant
 
 
-def coverage_by_flags(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def coverage_by_flags(beneficiaries: DataFrame, state_regions: DataFrame, as_of=None) -> DataFrame:
     """Cumulative age counts per sex and macro-region, flag variant.
 
     Every row counts; a row without a readable date adds five zeros but
@@ -86,13 +86,13 @@ def write_flag_report(report: DataFrame, path: str) -> None:
     write_indexed_csv(report, path, [F.asc_nulls_first(c) for c in FLAG_REPORT_ORDER])
 
 
-def coverage_flags_active(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def coverage_flags_active(beneficiaries: DataFrame, state_regions: DataFrame, as_of=None) -> DataFrame:
     """The flag-variant report over active beneficiaries (``TP_SITUACAO = 'ATIVO'``) only."""
     active = beneficiaries.where(F.col("TP_SITUACAO") == "ATIVO")
     return coverage_by_flags(active, state_regions, as_of)
 
 
-def coverage_flags_by_state(beneficiaries: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def coverage_flags_by_state(beneficiaries: DataFrame, as_of=None) -> DataFrame:
     """The flag-variant counts per state code as written; unknown codes and null are groups of their own."""
     rows = beneficiaries.select("TP_SEXO", "DT_NASCIMENTO", "SG_UF")
     return _flag_sums(rows, ["TP_SEXO", "SG_UF"], age_by_days(strict_date("DT_NASCIMENTO"), as_of))
@@ -112,7 +112,7 @@ def coverage_by_month(beneficiaries: DataFrame, state_regions: DataFrame) -> Dat
     )
 
 
-def coverage_by_carrier(beneficiaries: DataFrame, carriers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def coverage_by_carrier(beneficiaries: DataFrame, carriers: DataFrame, as_of=None) -> DataFrame:
     """Flag-variant counts per carrier code, with the carrier's registered name.
 
     Aggregating before the name lookup keeps the hot carrier (a tenth of all
@@ -127,7 +127,7 @@ def coverage_by_carrier(beneficiaries: DataFrame, carriers: DataFrame, as_of=DEF
     )
 
 
-def coverage_by_city(beneficiaries: DataFrame, municipalities: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def coverage_by_city(beneficiaries: DataFrame, municipalities: DataFrame, as_of=None) -> DataFrame:
     """Flag-variant counts per city code (null is a group), with city name and state."""
     rows = beneficiaries.select("CD_MUNICIPIO", "DT_NASCIMENTO")
     age = age_by_days(strict_date("DT_NASCIMENTO"), as_of)
@@ -139,7 +139,7 @@ def coverage_by_city(beneficiaries: DataFrame, municipalities: DataFrame, as_of=
 
 
 def coverage_by_modality(
-    beneficiaries: DataFrame, carriers: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF
+    beneficiaries: DataFrame, carriers: DataFrame, state_regions: DataFrame, as_of=None
 ) -> DataFrame:
     """Flag-variant counts per carrier type and macro-region."""
     rows = beneficiaries.select("CD_OPERADORA", "SG_UF", "DT_NASCIMENTO")
@@ -187,7 +187,7 @@ def _failing_date(text: str) -> Column:
     return F.when(birth.isNull(), error).otherwise(birth)
 
 
-def band_partials(beneficiaries: DataFrame, as_of=DEFAULT_AS_OF, per=(), on_bad_date: str = "fail") -> DataFrame:
+def band_partials(beneficiaries: DataFrame, as_of=None, per=(), on_bad_date: str = "fail") -> DataFrame:
     """Counts per (``per`` keys, sex, band, raw state) under the band-variant rules.
 
     ``on_bad_date`` is ``"fail"`` (an unreadable date among kept rows fails the
@@ -209,7 +209,7 @@ def fold_band_partials(partials: DataFrame, state_regions: DataFrame) -> DataFra
     return regioned.groupBy(*BAND_KEYS).agg(F.sum("QTD_PESSOAS").alias("QTD_PESSOAS"))
 
 
-def coverage_by_band(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def coverage_by_band(beneficiaries: DataFrame, state_regions: DataFrame, as_of=None) -> DataFrame:
     """Rows per sex, disjoint age band and macro-region, band variant.
 
     Fails when a kept row's birth date cannot be read.
@@ -228,7 +228,7 @@ def write_cumulative_report(report: DataFrame, path: str) -> None:
     write_indexed_csv(report, path, [F.asc_nulls_first(c) for c in CUMULATIVE_REPORT_ORDER])
 
 
-def coverage_cumulative(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def coverage_cumulative(beneficiaries: DataFrame, state_regions: DataFrame, as_of=None) -> DataFrame:
     """Cumulative counts per sex and macro-region from the disjoint bands.
 
     Fails when a kept row's birth date cannot be read.
@@ -237,7 +237,7 @@ def coverage_cumulative(beneficiaries: DataFrame, state_regions: DataFrame, as_o
 
 
 def coverage_cumulative_skip_bad_dates(
-    beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF
+    beneficiaries: DataFrame, state_regions: DataFrame, as_of=None
 ) -> tuple[DataFrame, DataFrame]:
     """The cumulative report leaving out unreadable dates, and how many were left out.
 
@@ -266,7 +266,7 @@ def coverage_band_by_month(beneficiaries: DataFrame, state_regions: DataFrame) -
     return regioned.groupBy("ref_month", *BAND_KEYS).agg(F.sum("QTD_PESSOAS").alias("QTD_PESSOAS"))
 
 
-def merge_partial_counts(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def merge_partial_counts(beneficiaries: DataFrame, state_regions: DataFrame, as_of=None) -> DataFrame:
     """One band-variant partial count table per extract file, folded into one.
 
     Unreadable dates are left out. The fold is a sum per key, so it equals

@@ -11,23 +11,23 @@ from pyspark.sql import functions as F
 from tally.functions.values import CUMULATIVE_COLUMNS, FLAG_COLUMNS
 from tally.operators.lineage import materialize, work_path
 from tally.plans.coverage import (
-    DEFAULT_AS_OF,
     coverage_by_flags,
     coverage_cumulative_skip_bad_dates,
     write_cumulative_report,
     write_flag_report,
 )
 from tally.sources.csv import csv_scan_directory, write_csv
+from tally.sources.tables import TableFolder
 
 COVERAGE_COLUMNS = ("TP_SEXO", "DT_NASCIMENTO", "SG_UF")
 
 
 def coverage_from_extract_folder(
-    spark: SparkSession, extracts: str, state_regions: DataFrame, as_of: dt.date = DEFAULT_AS_OF, out: str | None = None
+    spark: SparkSession, extracts: str, state_regions: DataFrame, as_of: dt.date | None = None, out: str | None = None
 ) -> DataFrame:
     """Both coverage variants over every line of the CSV files in ``extracts``.
 
-    A file without one of :data:`COVERAGE_COLUMNS` fails the run. The text is parsed
+    Ages are taken on ``as_of``, or today. A file without one of :data:`COVERAGE_COLUMNS` fails the run. The text is parsed
     once, into a narrow table that all figures are taken from. ``out`` (a new folder
     under the shared one if not given) gets the reports ``flags`` and ``bands``, and
     the quality record: ``lines_per_file``, ``nulls_per_column`` and ``run``.
@@ -64,3 +64,10 @@ def coverage_from_extract_folder(
     named = bands.select("TP_SEXO", "REGIAO", *[F.col(a).alias(b) for a, b in zip(CUMULATIVE_COLUMNS, FLAG_COLUMNS, strict=True)])
     both = flags.withColumn("variant", F.lit("flags")).unionByName(named.withColumn("variant", F.lit("bands")))
     return both.select("variant", "TP_SEXO", "REGIAO", *FLAG_COLUMNS)
+
+
+def coverage_from_extract_folder_job(
+    spark: SparkSession, folder: str, extracts: str | None = None, as_of: dt.date | None = None, out: str | None = None
+) -> DataFrame:
+    """The reports over the CSV files in ``extracts`` (``extracts`` in ``folder`` if not given), with the regions of ``folder``."""
+    return coverage_from_extract_folder(spark, extracts or f"{folder}/extracts", TableFolder(spark, folder).state_regions, as_of, out)

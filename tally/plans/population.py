@@ -56,7 +56,7 @@ def approx_distinct_beneficiaries(beneficiaries: DataFrame, state_regions: DataF
     )
 
 
-def age_quantiles_by_region(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def age_quantiles_by_region(beneficiaries: DataFrame, state_regions: DataFrame, as_of=None) -> DataFrame:
     """Median and 90th-percentile calendar age per macro-region and normalised sex.
 
     The quantiles are exact: the smallest age whose cumulative count reaches
@@ -184,7 +184,7 @@ def active_persons_by_carrier_month(beneficiaries: DataFrame, carriers: DataFram
     return named.select("ref_month", "CD_OPERADORA", "NM_RAZAO_SOCIAL", "persons", "rows")
 
 
-def age_pyramid(beneficiaries: DataFrame, state_regions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def age_pyramid(beneficiaries: DataFrame, state_regions: DataFrame, as_of=None) -> DataFrame:
     """Rows per macro-region, sex (F or M) and five-year age group (-5 below 0, 100 at 100+)."""
     birth = strict_date("DT_NASCIMENTO")
     rows = beneficiaries.select("SG_UF", "TP_SEXO", birth.alias("birth")).where(
@@ -208,9 +208,9 @@ def approx_distinct_beneficiaries_job(spark, folder: str) -> DataFrame:
     return approx_distinct_beneficiaries(t.beneficiaries, t.state_regions)
 
 
-def age_quantiles_by_region_job(spark, folder: str) -> DataFrame:
+def age_quantiles_by_region_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = TableFolder(spark, folder)
-    return age_quantiles_by_region(t.beneficiaries, t.state_regions)
+    return age_quantiles_by_region(t.beneficiaries, t.state_regions, as_of)
 
 
 def carrier_share_by_state_job(spark, folder: str) -> DataFrame:
@@ -227,9 +227,9 @@ def beneficiary_churn_job(spark, folder: str) -> DataFrame:
     return beneficiary_churn(TableFolder(spark, folder).beneficiaries)
 
 
-def age_pyramid_job(spark, folder: str) -> DataFrame:
+def age_pyramid_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = TableFolder(spark, folder)
-    return age_pyramid(t.beneficiaries, t.state_regions)
+    return age_pyramid(t.beneficiaries, t.state_regions, as_of)
 
 
 def active_persons_by_carrier_month_job(spark, folder: str) -> DataFrame:

@@ -133,7 +133,7 @@ def birth_date_audit(beneficiaries: DataFrame) -> DataFrame:
     )
 
 
-def age_formula_disagreements(beneficiaries: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def age_formula_disagreements(beneficiaries: DataFrame, as_of=None) -> DataFrame:
     """Rows whose day-count age differs from the calendar age, per pair of ages."""
     birth = strict_date("DT_NASCIMENTO")
     rows = beneficiaries.select(birth.alias("birth")).where(F.col("birth").isNotNull())
@@ -240,8 +240,8 @@ def birth_date_audit_job(spark, folder: str) -> DataFrame:
     return birth_date_audit(TableFolder(spark, folder).beneficiaries)
 
 
-def age_formula_disagreements_job(spark, folder: str) -> DataFrame:
-    return age_formula_disagreements(TableFolder(spark, folder).beneficiaries)
+def age_formula_disagreements_job(spark, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return age_formula_disagreements(TableFolder(spark, folder).beneficiaries, as_of)
 
 
 def carrier_orphans_job(spark, folder: str) -> DataFrame:

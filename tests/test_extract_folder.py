@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import glob
 import os
 
 import pytest
 
+from tally.jobs import JOBS
 from tally.plans.extract_folder import coverage_from_extract_folder
 from tests.helpers import scratch_dir
 
@@ -33,7 +35,7 @@ def _extracts(*texts):
 def test_both_variants_and_their_files(spark):
     regions = spark.createDataFrame([("SP", "Sudeste")], "SG_UF string, REGIAO string")
     out = scratch_dir() + "/reports"
-    got = coverage_from_extract_folder(spark, _extracts(FIRST, SECOND), regions, out=out)
+    got = coverage_from_extract_folder(spark, _extracts(FIRST, SECOND), regions, dt.date(2021, 3, 15), out)
     assert {tuple(row) for row in got.collect()} == {
         ("flags", "F", "Sudeste", 2, 2, 2, 2, 0),
         ("flags", "M", "Sudeste", 0, 0, 0, 0, 0),
@@ -51,3 +53,15 @@ def test_a_file_without_a_needed_column_fails(spark):
     regions = spark.createDataFrame([("SP", "Sudeste")], "SG_UF string, REGIAO string")
     with pytest.raises(ValueError, match="missing column"):
         coverage_from_extract_folder(spark, _extracts(FIRST, '"TP_SEXO";"SG_UF"\nF;SP\n'), regions)
+
+
+def test_the_command_takes_ages_today(spark):
+    today = dt.date.today()
+    folder = scratch_dir()
+    spark.createDataFrame([("SP", "Sudeste")], "SG_UF string, REGIAO string").write.parquet(f"{folder}/state_regions.parquet")
+    born = f"01/01/{today.year - 19}"
+    options = {"extracts": _extracts(f"TP_SEXO;DT_NASCIMENTO;SG_UF\nF;{born};SP\n"), "out": f"{folder}/reports"}
+    by_default = JOBS["coverage_from_extract_folder"](spark, folder, **options).collect()
+    options["out"] = f"{folder}/same"
+    assert by_default == JOBS["coverage_from_extract_folder"](spark, folder, as_of=today, **options).collect()
+    assert by_default[0][3:5] == (0, 1)  # not yet born on any fixed date of the past

@@ -48,7 +48,7 @@ def test_coverage_stream_restarts_to_the_batch_report(spark):
 
     minute = F.minute("loaded_at")
     _run(start, landing, [rows.where(minute == m) for m in range(3)], out, ckpt)
-    want = spark_rows(coverage.coverage_by_flags(rows, regions))
+    want = spark_rows(coverage.coverage_by_flags(rows, regions, coverage.DEFAULT_AS_OF))
     assert spark_rows(latest_snapshot(spark, out)) == want
     # A restart with nothing new neither loses nor repeats rows.
     start(landing, out, ckpt).awaitTermination()
