@@ -61,12 +61,15 @@ def count_tokens(docs: DataFrame, vocabulary: str, cache: str, id_col: str = "do
             yield pa.RecordBatch.from_arrays([batch.column(0), n], names=["digest", "n_tokens"])
 
     known = read_cache(spark, cache).where(F.col("tokenizer") == F.lit(tokenizer)).select("digest")
-    misses = keyed.join(known, "digest", "left_anti").groupBy("digest").agg(F.first("text").alias("text"))
+    # Copies are folded before they are moved, so that a text of many rows does not meet in one task.
+    misses = keyed.groupBy("digest").agg(F.first("text").alias("text")).join(known, "digest", "left_anti")
     counted = misses.mapInArrow(run, "digest binary, n_tokens long")
     counted.select("digest", F.lit(tokenizer).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
 
-    counts = read_cache(spark, cache).where(F.col("tokenizer") == F.lit(tokenizer)).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     narrow = stage(keyed.select("id", F.octet_length("text").cast("long").alias("n_bytes"), "digest"), "text-digests")
+    needed = read_cache(spark, cache).where(F.col("tokenizer") == F.lit(tokenizer)).join(narrow.select("digest").distinct(), "digest", "left_semi")
+    # Written first: a join with a stored table can be split where one digest has very many rows.
+    counts = stage(needed.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), "counts-of-digests")
     return narrow.join(counts, "digest", "left").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
 
 
