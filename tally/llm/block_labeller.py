@@ -8,6 +8,7 @@ context of the whole page.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,8 @@ PATH_BINS = 192
 WORD_BINS = 32
 INPUTS = PATH_BINS + WORD_BINS + 4
 HIDDEN = 20
-BATCH_PAGES = 64
+# Pages are labelled together up to so many blocks, padding included; a longer page is labelled alone.
+BATCH_BLOCKS = 8192
 
 # What pages put around and into an article, as the labels such elements carry.
 SURROUNDINGS = (
@@ -113,11 +115,10 @@ class BlockLabeller:
             self.weights[f"{side}_in"] = random.normal(0, scale, (INPUTS, 4 * HIDDEN)).astype(np.float32)
             self.weights[f"{side}_state"] = random.normal(0, 0.2, (HIDDEN, 4 * HIDDEN)).astype(np.float32)
 
-    def _run(self, side: str, x: np.ndarray, mask: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    def _run(self, side: str, x: np.ndarray, mask: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The steps of one direction; padding leaves the state as it is."""
         inputs, state = x @ self.weights[f"{side}_in"], self.weights[f"{side}_state"]
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
-        steps = []
         for t in range(len(x)) if side == "forward" else range(len(x) - 1, -1, -1):
             z = inputs[t] + h @ state
             i, f, o = (_sigmoid(z[:, k * HIDDEN : (k + 1) * HIDDEN] + (k == 1)) for k in range(3))
@@ -125,25 +126,27 @@ class BlockLabeller:
             new_c = f * c + i * g
             squashed = np.tanh(new_c)
             m = mask[t][:, None]
-            steps.append((t, h, c, i, f, o, g, squashed))
+            yield t, h, c, i, f, o, g, squashed
             h, c = m * o * squashed + (1 - m) * h, m * new_c + (1 - m) * c
-        return steps
 
     @staticmethod
-    def _outputs(steps: list[tuple[np.ndarray, ...]], shape: tuple[int, int]) -> np.ndarray:
+    def _outputs(steps: Iterable[tuple[np.ndarray, ...]], shape: tuple[int, int]) -> np.ndarray:
         result = np.zeros((*shape, HIDDEN), np.float32)
         for t, _, _, _, _, o, _, squashed in steps:
             result[t] = o * squashed
         return result
 
-    def scores(self, x: np.ndarray, mask: np.ndarray):
+    def scores(self, x: np.ndarray, mask: np.ndarray, keep_steps: bool = False):
+        """Of every block, with what led to them; only training needs the single steps, which take much memory."""
         sides = {side: self._run(side, x, mask) for side in ("forward", "backward")}
+        if keep_steps:
+            sides = {side: list(steps) for side, steps in sides.items()}
         h = np.concatenate([self._outputs(steps, mask.shape) for steps in sides.values()], axis=2)
         return _sigmoid(h @ self.weights["out"][:-1] + self.weights["out"][-1]), h, sides
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross entropy over all blocks, by back-propagation through time."""
-        p, h, sides = self.scores(x, mask)
+        p, h, sides = self.scores(x, mask, keep_steps=True)
         error = (p - y) * mask / mask.sum()
         result = {"out": np.r_[np.tensordot(error, h, 2), error.sum()]}
         for number, (side, steps) in enumerate(sides.items()):
@@ -172,8 +175,10 @@ class BlockLabeller:
         order = sorted((n for n, page in enumerate(pages) if page), key=lambda n: len(pages[n]))
         if order and not self.trained:
             raise ValueError("cannot tell main text: there was no page with an article or main element to learn from")
-        for first in range(0, len(order), BATCH_PAGES):
-            chosen = order[first : first + BATCH_PAGES]
+        while order:
+            longest = len(pages[order[-1]])
+            chosen = order[-max(1, BATCH_BLOCKS // longest) :]
+            del order[-len(chosen) :]
             x, mask = padded([vectors(pages[n]) for n in chosen])
             p = self.scores(x, mask)[0]
             for k, n in enumerate(chosen):

@@ -7,7 +7,7 @@ import re
 from typing import NamedTuple
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>", re.DOTALL
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 # Elements whose content is not text of the page.
@@ -17,8 +17,16 @@ INLINE = frozenset(
     "time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Elements that end an open one of the same kind, as browsers do.
-SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+# What an element ends when it starts, and how far out that may be, as in browsers.
+CELLS, GROUPS = frozenset(("td", "th")), frozenset(("thead", "tbody", "tfoot"))
+ENDS = {
+    "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")), "option": frozenset(("option",)),
+    "td": CELLS, "th": CELLS, "tr": frozenset(("tr",)), "thead": GROUPS, "tbody": GROUPS, "tfoot": GROUPS,
+}
+INSIDE_ITEMS = INLINE | {"p", "div", "address"}
+CONTAINERS = frozenset(("table", "template", "html"))
+# Elements nested deeper become neighbours, so that unclosed ones cannot pile up.
+MOST_DEPTH = 100
 
 
 class Block(NamedTuple):
@@ -33,14 +41,31 @@ def _labels(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *(f".{part}" for part in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())))
 
 
+def _end_others(stack: list[tuple[str, tuple[str, ...]]], tag: str) -> None:
+    """Close what may be left unclosed before ``tag``: a paragraph, and earlier items, cells or rows of the same list or table."""
+    innermost = next((depth for depth in range(len(stack) - 1, -1, -1) if stack[depth][0] not in INLINE), None)
+    if innermost is not None and stack[innermost][0] == "p":
+        del stack[innermost:]
+    ended = ENDS.get(tag, ())
+    in_table = tag in CELLS or tag in GROUPS or tag == "tr"
+    for depth in range(len(stack) - 1, -1, -1) if ended else ():
+        open_tag = stack[depth][0]
+        if open_tag in ended:
+            del stack[depth:]
+            return
+        if open_tag in CONTAINERS or not (in_table or open_tag in INSIDE_ITEMS):
+            return
+
+
 def blocks(page: str | None) -> list[Block]:
     """The blocks in page order; character references decoded, white space turned into single blanks.
 
-    Inline elements do not end a block. Unclosed and misnested elements are taken as they come.
+    Inline elements do not end a block. List items, cells, rows and paragraphs may be left
+    unclosed; other unclosed and misnested elements are taken as they come.
     """
     page = page or ""
     result: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, tuple[str, ...]]] = []  # open elements, each with the labels down to it
     parts: list[str] = []
     linked = in_link = 0
 
@@ -48,8 +73,7 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path = tuple(label for tag, labels in stack if tag not in INLINE for label in labels)
-            result.append(Block(path, text, min(1.0, linked / len(text))))
+            result.append(Block(stack[-1][1] if stack else (), text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -78,13 +102,10 @@ def blocks(page: str | None) -> list[Block]:
             close = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = close.end() if close else len(page)
         elif tag not in VOID and not token[3].rstrip().endswith("/"):
-            if tag in SELF_CLOSING:
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == tag:
-                        del stack[depth:]
-                        break
-                    if stack[depth][0] not in INLINE:
-                        break
-            stack.append((tag, _labels(tag, token[3])))
+            if tag not in INLINE:
+                _end_others(stack, tag)
+            del stack[MOST_DEPTH - 1 :]
+            around = stack[-1][1] if stack else ()
+            stack.append((tag, around if tag in INLINE else around + _labels(tag, token[3])))
     end()
     return result
