@@ -8,6 +8,7 @@ call the module functions directly for other values.
 from __future__ import annotations
 
 from tally.plans import (
+    articles,
     cities,
     coverage,
     crawl,
@@ -98,6 +99,7 @@ JOBS = {
     "stations_per_thousand_beneficiaries": stations.stations_per_thousand_beneficiaries_job,
     "station_identity": station_identity.station_identity_job,
     "station_register": station_register.station_register_job,
+    "pages_with_comments": articles.pages_with_comments_job,
     "city_label_match": cities.city_label_match_job,
     "duplicate_city_names": cities.duplicate_city_names_job,
 }
