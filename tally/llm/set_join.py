@@ -10,9 +10,11 @@ each such segment also bears one difference.
 
 A pair must agree in many segments, not just one, so a set stays a candidate only
 if enough of its segments occur elsewhere. Candidates that share a segment form
-families, and the sets of a family are compared exactly, in blocks. A family, even
-one that holds a third of all documents, is thus spread over many tasks, each of
-bounded size, and each returns a tree of links instead of all pairs.
+families, and the sets of a family are compared exactly, in blocks: first with one
+block of the family, then only where they are not connected yet. A family, even
+one that holds a third of all documents, is thus spread over many tasks, and each
+returns a tree of links instead of all pairs. A task holds the texts of two blocks,
+very long ones whole.
 """
 
 from __future__ import annotations
@@ -213,7 +215,11 @@ def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> list[
 
 
 def verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """``a`` and ``b`` of sets of a family that are similar, compared exactly."""
+    """``a`` and ``b`` of sets of a family that are similar, compared exactly; enough links to connect all that are.
+
+    Every block of a family is compared with itself and with the first block. In a family of
+    copies of one text that connects nearly all; only sets that it leaves apart are compared further.
+    """
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     placed = members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
 
@@ -227,22 +233,51 @@ def verified_links(docs: DataFrame, members: DataFrame) -> DataFrame:
     named = docs.select("text").mapInArrow(give_back(name), "node long, text string")
     texts = lookup_join(named, stage(placed, "set-places"), "node", "inner")
     texts = stage(texts.groupBy("node", "root", "blocks", "block").agg(F.first("text").alias("text")), "family-texts")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = texts.withColumn("other", other).withColumns(
-        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    )
+    meets = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    first = texts.withColumn("meeting", F.explode(meets)).withColumn("own", F.col("meeting") == F.col("block"))
+    links = stage(_compare(first), "first-links")
+    large = texts.where("blocks > 1")
+    return links if large.isEmpty() else links.unionByName(_compare(_unconnected(large, links)))
+
+
+def _compare(meetings: DataFrame) -> DataFrame:
+    """Links ``a`` and ``b`` that connect all similar sets of a ``meeting``, one of them marked as its ``own``."""
 
     def compare(group: pa.Table) -> pa.Table:
         hashes = WordHashes()
         nodes = group.column("node").to_pylist()
         sets = [shingles(hashes, text.as_py()) for text in group.column("text")]
-        block = group.column("block").to_numpy()
-        left = np.flatnonzero(block == group.column("low")[0].as_py())
-        right = np.flatnonzero(block == group.column("high")[0].as_py())
-        tree = _links(sets, left, right)
+        tree = _links(sets, np.arange(len(sets)), np.flatnonzero(group.column("own").to_numpy()))
         return pa.table({"a": pa.array([nodes[i] for i, _ in tree], pa.int64()), "b": pa.array([nodes[j] for _, j in tree], pa.int64())})
 
-    return paired.select("node", "text", "root", "block", "low", "high").groupBy("root", "low", "high").applyInArrow(compare, "a long, b long")
+    return meetings.select("node", "text", "own", "root", "meeting").groupBy("root", "meeting").applyInArrow(compare, "a long, b long")
+
+
+def _unconnected(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Meetings of those sets of a family that ``links`` do not connect yet.
+
+    Sets that are connected need no comparison. Each large class is cut into blocks of its
+    own, and the small ones of a family share blocks, so that blocks of one class never meet.
+    """
+    classes = connected_components(links).withColumnRenamed("root", "class")
+    classed = texts.select("node", "root").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    classed = stage(classed, "family-classes")
+    part = F.when(F.col("n") >= BLOCK_SETS, F.col("class").cast("string")).otherwise("small").alias("part")
+    named = stage(classed.groupBy("root", "class").agg(F.count("*").alias("n")).select("root", "class", "n", part), "class-parts")
+    parts = named.groupBy("root", "part").agg(F.ceil(F.sum("n") / BLOCK_SETS).cast("int").alias("blocks"))
+    parts = stage(parts, "family-parts")
+    left = parts.select("root", F.col("part").alias("part_a"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("a"))
+    others = parts.select("root", F.col("part").alias("part_b"), "blocks")
+    pairs = left.join(others, "root").where("part_a < part_b OR (part_a = 'small' AND part_b = 'small')")
+    pairs = pairs.withColumn("b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("part_a <> part_b OR a <= b")
+    own = F.struct(F.col("part_b").alias("part"), F.col("b").alias("block"), F.lit(True).alias("own"))
+    other = F.struct(F.col("part_a").alias("part"), F.col("a").alias("block"), F.lit(False).alias("own"))
+    sides = F.when(F.expr("part_a = part_b AND a = b"), F.array(own)).otherwise(F.array(own, other))
+    meetings = pairs.select("root", F.struct("part_a", "a", "part_b", "b").alias("meeting"), F.inline(sides))
+
+    placed = classed.join(named.select("root", "class", "part"), ["root", "class"]).join(parts, ["root", "part"])
+    placed = placed.select("node", "root", "part", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+    return placed.join(meetings, ["root", "part", "block"]).join(texts.select("node", "text"), "node")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from tally.llm import set_join
 from tally.llm.exact_dedup import deduplicate
 from tally.llm.set_join import allocation, band_tops, near_duplicate_classes, signatures
 from tally.llm.staging import new_folder
@@ -91,6 +92,35 @@ def test_near_duplicates_of_all_sizes_and_distances(spark):
     same(near_duplicate_classes(documents(spark, rows)).collect(), linked_classes(rows))
 
 
+def test_families_of_many_blocks(spark, monkeypatch):
+    """Made-up texts that drift away from one another word by word, with a few larger steps between."""
+    monkeypatch.setattr(set_join, "BLOCK_SETS", 4)
+    rng, texts = random.Random(11), []
+    for _ in range(2):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(120)]
+        for step in range(60):
+            for k in range(6 if step % 14 == 13 else 1):
+                text[(7 * step + 19 * k) % 120] = f"x{rng.randrange(10**6)}"
+            texts.append(" ".join(text))
+    rng.shuffle(texts)
+    rows = [(i, text, None, None, None, None) for i, text in enumerate([*texts, texts[0], texts[1]])]
+    expected = linked_classes(rows)
+    assert 4 < len({row[2] for row in expected}) < 40
+    same(near_duplicate_classes(documents(spark, rows)).collect(), expected)
+
+
+def test_copies_of_one_text_meet_one_block_only(spark, monkeypatch):
+    """The work on a large family of near copies grows with their number, not with that of their pairs."""
+    monkeypatch.setattr(set_join, "BLOCK_SETS", 8)
+    met = []
+    compare = set_join._compare
+    monkeypatch.setattr(set_join, "_compare", lambda meetings: met.append(meetings.count()) or compare(meetings))
+    base = [f"w{k}" for k in range(200)]
+    rows = [(i, " ".join([*base[:-1], f"x{i}"]), None, None, None, None) for i in range(400)]
+    assert {row.component_id for row in near_duplicate_classes(documents(spark, rows)).collect()} == {0}
+    assert sum(met) < 3 * len(rows)
+
+
 def test_small_sets_are_indexed_with_their_subsets_and_segments_outnumber_differences():
     tops = [int(top) for top in band_tops() if top < 10**6]
     assert any(allocation(top)[1] for top in tops) and not allocation(500)[1]
