@@ -9,12 +9,12 @@ half as many segments, indexed together with every subset that lacks one shingle
 each such segment also bears one difference.
 
 A pair must agree in many segments, not just one, so a set stays a candidate only
-if enough of its segments occur elsewhere. Candidates that share a segment form
-families, and the sets of a family are compared exactly, in blocks: first with one
-block of the family, then only where they are not connected yet. A family, even
-one that holds a third of all documents, is thus spread over many tasks, and each
-returns a tree of links instead of all pairs. A task holds the texts of two blocks,
-very long ones whole.
+if enough of its segments occur elsewhere, and can do without its most frequent ones.
+Candidates that share one of the others form families, and the sets of a family are
+compared exactly, in blocks: first with one block of the family, then only where they
+are not connected yet. A family, even one that holds a third of all documents, is thus
+spread over many tasks, and each returns a tree of links instead of all pairs. A task
+holds the texts of two blocks, very long ones whole.
 """
 
 from __future__ import annotations
@@ -164,17 +164,19 @@ def index_segments(docs: DataFrame) -> DataFrame:
 
 
 def families(index: DataFrame) -> DataFrame:
-    """``node`` and ``root`` of all sets that may have a similar one."""
+    """``node`` and ``root`` of all sets that may have a similar one.
+
+    Similar sets share at least ``needed`` segments, so they still share one when each leaves
+    out all but one of that number, the most frequent first. Passages that many unrelated
+    texts quote are left out that way and do not chain them into one family.
+    """
     bucket = Window.partitionBy("signature")
-    shared = stage(
-        index.select("*", F.min("node").over(bucket).alias("first"), F.max("node").over(bucket).alias("last"))
-        .where("first < last")
-        .select("signature", "node", "band", "needed")
-        .distinct(),
-        "shared-segments",
-    )
-    likely = shared.groupBy("node", "band").agg(F.count("*").alias("found"), F.max("needed").alias("needed"))
-    kept = shared.drop("needed").join(likely.where("found >= needed").select("node", "band"), ["node", "band"])
+    ends = F.min("node").over(bucket).alias("first"), F.max("node").over(bucket).alias("last")
+    shared = index.select("*", *ends, F.count("*").over(bucket).alias("frequency")).where("first < last")
+    shared = shared.select("signature", "node", "band", "needed", "frequency").distinct()
+    frequent_first = Window.partitionBy("node", "band").orderBy(F.desc("frequency"), "signature")
+    telling = shared.withColumn("place", F.row_number().over(frequent_first)).where("place >= needed")
+    kept = stage(telling.select("signature", "node"), "shared-segments")
     firsts = kept.groupBy("signature").agg(F.min("node").alias("b"))
     return stage(connected_components(kept.join(firsts, "signature").select(F.col("node").alias("a"), "b")), "set-families")
 

@@ -109,6 +109,15 @@ def test_families_of_many_blocks(spark, monkeypatch):
     same(near_duplicate_classes(documents(spark, rows)).collect(), expected)
 
 
+def test_a_passage_that_many_texts_quote_does_not_make_them_a_family(spark):
+    """Invented texts in pairs of near copies; all of them quote one long passage."""
+    passage = [f"p{k}" for k in range(150)]
+    texts = [" ".join([*(f"w{pair}-{k}" for k in range(400)), *passage, f"x{pair}-{copy}"]) for pair in range(30) for copy in (0, 1)]
+    docs = documents(spark, [(i, text, None, None, None, None) for i, text in enumerate(texts)])
+    sizes = [row["count"] for row in set_join.families(set_join.index_segments(docs)).groupBy("root").count().collect()]
+    assert sizes == [2] * 30
+
+
 def test_copies_of_one_text_meet_one_block_only(spark, monkeypatch):
     """The work on a large family of near copies grows with their number, not with that of their pairs."""
     monkeypatch.setattr(set_join, "BLOCK_SETS", 8)
