@@ -23,6 +23,8 @@ from tally.operators.lineage import checkpoint_dir, work_path
 from tally.sources.tables import TableFolder
 
 LINE_KEY = ("source_file", "line_no")
+# Neighbouring lines of a file that are written by one task.
+BLOCK_LINES = 250_000
 
 EXTRACT_COLUMNS = (
     "source_file",
@@ -61,10 +63,24 @@ def latest_lines(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, LINE_KEY, [F.desc("loaded_at")])
 
 
+def latest_lines_by_file(rows: DataFrame) -> DataFrame:
+    """:func:`latest_lines`, dealt to tasks as a table partitioned by file is written.
+
+    Lines travel once, in blocks of neighbours: a small file is one block and a large one
+    is spread over several tasks.
+    """
+    blocks = rows.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES)).repartition("source_file", "_block")
+    return latest_per_key(blocks, ("source_file", "_block", "line_no"), [F.desc("loaded_at")]).drop("_block")
+
+
 def beneficiary_ingest(beneficiaries: DataFrame) -> DataFrame:
     """Deduplicated extract lines, values as written, plus the strict ``BIRTH_DATE``."""
-    lines = latest_lines(beneficiaries.select(*EXTRACT_COLUMNS))
-    return lines.select(*EXTRACT_COLUMNS, strict_date("DT_NASCIMENTO").alias("BIRTH_DATE"))
+    return typed_lines(latest_lines(beneficiaries.select(*EXTRACT_COLUMNS)))
+
+
+def typed_lines(rows: DataFrame) -> DataFrame:
+    """Extract rows with the columns of the stored table."""
+    return rows.select(*EXTRACT_COLUMNS, strict_date("DT_NASCIMENTO").alias("BIRTH_DATE"))
 
 
 def beneficiary_quarantine(lines: DataFrame, carriers: DataFrame, state_regions: DataFrame) -> DataFrame:
@@ -115,21 +131,18 @@ def merge_lines(spark: SparkSession, table_path: str, batch: DataFrame) -> DataF
     row and the batch wins. Only partitions (files) present in the batch are
     rewritten, so applying the same batch twice changes nothing. The merged
     rows are checkpointed before the write, so the write never reads the
-    partitions it replaces. They are rebalanced by file first: adaptive
-    execution packs each file's lines into as few tasks as their size needs
-    (one output file per file partition when small) and splits a file that
-    holds a large share of all lines across several tasks.
+    partitions it replaces.
     """
     if not checkpoint_dir(spark):
         raise RuntimeError("merge_lines needs spark.checkpoint.dir to stage merged rows")
-    incoming = beneficiary_ingest(batch)
     if path_exists(spark, table_path):
         stored = read_line_table(spark, table_path)
         touched = batch.select("source_file").distinct()
-        stored = stored.join(touched, "source_file", "left_semi")
-        merged = latest_lines(stored.unionByName(incoming)).hint("rebalance", "source_file").checkpoint(eager=True)
+        stored = stored.join(touched, "source_file", "left_semi").select(*EXTRACT_COLUMNS)
+        rows = stored.unionByName(batch.select(*EXTRACT_COLUMNS))
+        merged = typed_lines(latest_lines_by_file(rows)).checkpoint(eager=True)
     else:  # nothing is replaced, so the rows can be written as they are read
-        merged = incoming.hint("rebalance", "source_file")
+        merged = typed_lines(latest_lines_by_file(batch.select(*EXTRACT_COLUMNS)))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
