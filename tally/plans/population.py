@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions.dates import age_calendar, shift_month, strict_date
+from tally.functions.dates import age_calendar, month_number, month_of_number, shift_month, strict_date
 from tally.functions.values import SEX_CODES, normalized_sex
 from tally.operators.aggregates import top_k_per_group
 from tally.operators.joins import lookup_join
@@ -22,6 +22,8 @@ from tally.sources.tables import TableFolder
 
 # Relative standard error target of the distinct-people sketches (log2 of slots).
 HLL_LG_CONFIG_K = 14
+# Months of a person that one 64-bit number holds, next to one of the span before.
+SPAN_MONTHS = 60
 
 
 def distinct_beneficiaries_by_state(beneficiaries: DataFrame, state_regions: DataFrame) -> DataFrame:
@@ -138,23 +140,24 @@ def monthly_region_trend(beneficiaries: DataFrame, state_regions: DataFrame) ->
 def beneficiary_churn(beneficiaries: DataFrame) -> DataFrame:
     """Per month after the first: people staying, leaving and joining the active set.
 
-    Each active row marks its person active in its month and "was active" in
-    the next month; one aggregation per (person, month) then classifies.
+    A person's months are bits of one number for each span of months, whose lowest bit
+    repeats the last month of the span before. People with equal months are counted together.
     """
-    active = beneficiaries.where(F.col("TP_SITUACAO") == "ATIVO").select("ID_BENEFICIARIO", "ref_month")
-    # Both marks come from one scan: each row is exploded into its two marks.
-    both = F.array(
-        F.struct(F.col("ref_month").alias("ref_month"), F.lit(1).alias("now"), F.lit(0).alias("before")),
-        F.struct(shift_month("ref_month", 1).alias("ref_month"), F.lit(0).alias("now"), F.lit(1).alias("before")),
-    )
-    marks = active.select("ID_BENEFICIARIO", F.explode(both).alias("m")).select("ID_BENEFICIARIO", "m.*")
-    per_person = marks.groupBy("ID_BENEFICIARIO", "ref_month").agg(
-        F.max("now").alias("now"), F.max("before").alias("before")
-    )
-    counts = per_person.groupBy("ref_month").agg(
-        F.count_if((F.col("now") == 1) & (F.col("before") == 1)).alias("staying"),
-        F.count_if((F.col("now") == 0) & (F.col("before") == 1)).alias("leaving"),
-        F.count_if((F.col("now") == 1) & (F.col("before") == 0)).alias("joining"),
+    active = beneficiaries.where(F.col("TP_SITUACAO") == "ATIVO").select("ID_BENEFICIARIO", month_number("ref_month").alias("month"))
+    # The last month of a span is marked in two spans.
+    spans = F.expr(f"explode(sequence(month DIV {SPAN_MONTHS}, (month + 1) DIV {SPAN_MONTHS}))").alias("span")
+    bit = F.expr(f"shiftleft(1L, CAST(month - span * {SPAN_MONTHS} + 1 AS INT))")
+    people = active.select("*", spans).groupBy("ID_BENEFICIARIO", "span").agg(F.bit_or(bit).alias("months"))
+    alike = people.groupBy("span", "months").agg(F.count("*").alias("people"))
+    place = F.explode(F.sequence(F.lit(1), F.lit(SPAN_MONTHS))).alias("place")
+    marks = alike.select("*", place).select(
+        month_of_number(F.expr(f"span * {SPAN_MONTHS} + place - 1")).alias("ref_month"), "people",
+        F.expr("getbit(months, place) = 1").alias("now"), F.expr("getbit(months, place - 1) = 1").alias("before"),
+    )
+    counts = marks.groupBy("ref_month").agg(
+        F.sum(F.when(F.expr("now AND before"), F.col("people"))).alias("staying"),
+        F.sum(F.when(F.expr("before AND NOT now"), F.col("people"))).alias("leaving"),
+        F.sum(F.when(F.expr("now AND NOT before"), F.col("people"))).alias("joining"),
     )
     months = beneficiaries.select("ref_month").distinct()
     # One row per distinct month, so a window over all rows stays small.
