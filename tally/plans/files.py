@@ -24,9 +24,13 @@ def file_inventory(beneficiaries: DataFrame) -> DataFrame:
     """One row per file: month, status, state in the name, loads, lines, rows, load times."""
     # A file has one month and one status, so both are keys: text maxima would sort every row.
     file = ["source_file", "ref_month", "TP_SITUACAO"]
-    lines = beneficiaries.groupBy(*file, "line_no").agg(*_load_span(), F.count(F.lit(1)).alias("rows"))
+    # 64 neighbouring lines share a row, with one bit each.
+    seen = F.bit_or(F.expr("shiftleft(1L, CAST(line_no & 63 AS INT))")).alias("seen")
+    lines = beneficiaries.groupBy(*file, F.shiftright("line_no", 6)).agg(
+        seen, *_load_span(), F.count(F.lit(1)).alias("rows")
+    )
     per_file = lines.groupBy(*file).agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.coalesce(F.bit_count("seen"), F.lit(1))).alias("lines"),
         F.sum("rows").alias("rows"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"),

@@ -116,3 +116,26 @@ def test_latest_month_jobs_prune_a_month_partitioned_table(spark, tables):
     plan = _plan(coverage.coverage_by_state_active_persons(partitioned, tables.state_regions))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "TP_SITUACAO" in line]
     assert scans and all(re.search(r"PartitionFilters: \[[^\]]*ref_month#\d+ = Subquery", s) for s in scans)
+
+
+def test_lines_written_by_file_are_shuffled_once(tables):
+    from tally.plans.ingest import latest_lines_by_file
+
+    assert _plan(latest_lines_by_file(tables.beneficiaries)).count("Exchange hashpartitioning") == 1
+
+
+def test_file_inventory_keeps_no_row_for_every_line(tables):
+    from tally.plans.files import file_inventory
+
+    assert not re.search(r"hashpartitioning\([^)]*line_no#\d+L?,", _plan(file_inventory(tables.beneficiaries)))
+
+
+def test_churn_across_spans_of_months(spark):
+    """A made-up person is active in every month of eleven years but one."""
+    from tally.plans.population import beneficiary_churn
+
+    months = [f"{year}{month:02}" for year in range(2010, 2021) for month in range(1, 13)]
+    rows = [("a", m, "INATIVO" if m == "201501" else "ATIVO") for m in months]
+    found = beneficiary_churn(spark.createDataFrame(rows, "ID_BENEFICIARIO string, ref_month string, TP_SITUACAO string"))
+    changes = {"201501": (0, 1, 0), "201502": (0, 0, 1)}
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == {m: changes.get(m, (1, 0, 0)) for m in months[1:]}
