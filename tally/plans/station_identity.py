@@ -1,14 +1,16 @@
 """Stations followed through the crawler runs although names and addresses are spelled differently.
 
 Two spellings are one station when their addresses hold the same numbers and no more
-than a tenth of the characters differ. To find them without comparing all with all, a
-text is cut into one piece more than characters may differ: a spelling close enough
-has one of the pieces unchanged, near the same place.
+than a tenth of the characters differ. Spellings with the same numbers are few as a rule
+and are compared with each other where they meet. Numbers that very many addresses share,
+such as none at all, would take too long that way. Their texts are cut into one piece more
+than characters may differ: a spelling close enough has one of the pieces unchanged, near
+the same place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.names import name_key
@@ -21,13 +23,57 @@ from tally.plans.station_register import station_register
 # One character in so many may differ.
 CHARACTERS_PER_EDIT = 10
 
+# Most spellings with the same numbers that are compared all with all.
+COMPARED_WHOLE = 5000
+# Letter pairs of a text are marked in so many numbers of 64 bits.
+PAIR_MARKS = 4
+
 # First character (from 0) and length of piece i of a text of n characters cut into edits + 1 pieces.
 PIECE_START = "i * n DIV (edits + 1)"
 PIECE_LENGTH = f"(i + 1) * n DIV (edits + 1) - {PIECE_START}"
 
 
-def similar_spellings(spellings: DataFrame) -> DataFrame:
+def similar_spellings(spellings: DataFrame, compared_whole: int = COMPARED_WHOLE) -> DataFrame:
     """Pairs ``a`` < ``b`` of ``spelling`` keys whose ``numbers`` are equal and whose ``text`` is nearly so."""
+    frequent = materialize(spellings.groupBy("numbers").count().where(F.col("count") > compared_whole).select("numbers"))
+    if frequent.isEmpty():
+        return similar_in_groups(spellings)
+    few = similar_in_groups(spellings.join(frequent, "numbers", "left_anti"))
+    return few.unionByName(similar_by_pieces(spellings.join(frequent, "numbers", "left_semi")))
+
+
+def _pair_marks(part: int) -> Column:
+    """One bit for each pair of neighbouring letters that occurs in ``text`` and falls to this part."""
+    places = F.sequence(F.lit(1), F.greatest(F.length("text") - 1, F.lit(1)))
+    codes = F.transform(places, lambda i: F.pmod(F.xxhash64(F.substring("text", i, F.lit(2))), F.lit(64 * PAIR_MARKS)))
+    bits = F.filter(codes, lambda code: F.floor(code / 64) == part)
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        bits, F.lit(0).cast("long"), lambda marks, code: marks.bitwiseOR(F.call_function("shiftleft", one, (code % 64).cast("int")))
+    )
+
+
+def similar_in_groups(spellings: DataFrame) -> DataFrame:
+    """:func:`similar_spellings` by comparing all that have the same numbers; each text travels once.
+
+    A changed character changes two pairs of neighbouring letters into two others at most, so
+    texts whose pairs differ more need no closer look.
+    """
+    marks = [f"marks{part}" for part in range(PAIR_MARKS)]
+    marked = spellings.select(
+        "numbers", "spelling", "text", F.length("text").alias("size"), *[_pair_marks(i).alias(name) for i, name in enumerate(marks)]
+    )
+    edits = f"greatest(a.size, b.size) DIV {CHARACTERS_PER_EDIT}"
+    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in marks)
+    near = marked.alias("a").join(marked.alias("b"), F.expr(
+        f"a.numbers = b.numbers AND a.spelling < b.spelling AND abs(a.size - b.size) <= {edits} AND {differing} <= 4 * ({edits})"
+        f" AND levenshtein(a.text, b.text, CAST({edits} AS INT)) >= 0"
+    ))
+    return near.select(F.col("a.spelling").alias("a"), F.col("b.spelling").alias("b"))
+
+
+def similar_by_pieces(spellings: DataFrame) -> DataFrame:
+    """:func:`similar_spellings` by looking up unchanged pieces of the texts."""
     sized = spellings.withColumn("size", F.length("text").cast("long"))
     # The longer text of a pair decides how many edits are allowed, so the shorter is cut for each number it may meet.
     pieces = (

@@ -6,7 +6,7 @@ import random
 
 from tally.operators.graph import connected_nodes
 from tally.plans.crawl import Crawl
-from tally.plans.station_identity import similar_spellings, station_identity
+from tally.plans.station_identity import similar_by_pieces, similar_spellings, station_identity
 from tests import stations_fixture as fx
 
 
@@ -37,6 +37,15 @@ def test_pairs_equal_a_comparison_of_all_with_all(spark):
         if a[0] < b[0] and a[1] == b[1] and 10 * distance(a[2], b[2]) <= max(len(a[2]), len(b[2]))
     }
     assert len(expected) > 50 and sorted(map(tuple, found)) == sorted(expected)
+    # Numbers that many addresses share are compared by pieces of their texts, alone or beside others.
+    table = spark.createDataFrame(rows + [("9:a", "9", "a"), ("9:b", "9", "b")], "spelling string, numbers string, text string")
+    assert sorted(map(tuple, similar_by_pieces(table).collect())) == sorted(expected)
+    assert sorted(map(tuple, similar_spellings(table, compared_whole=2).collect())) == sorted(expected)
+
+
+def test_spellings_with_few_alike_numbers_are_not_cut_to_pieces(spark):
+    table = spark.createDataFrame([("a", "1", "POSTO AZUL 1"), ("b", "1", "POSTO AZUL 1 A")], "spelling string, numbers string, text string")
+    assert "Generate" not in similar_spellings(table)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_long_chains_are_connected(spark):
