@@ -25,6 +25,8 @@ from tally.sources.tables import TableFolder
 LINE_KEY = ("source_file", "line_no")
 # Neighbouring lines of a file that are written by one task.
 BLOCK_LINES = 250_000
+# Lines that a task sorts, about 150 MB.
+TASK_LINES = 500_000
 
 EXTRACT_COLUMNS = (
     "source_file",
@@ -63,14 +65,17 @@ def latest_lines(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, LINE_KEY, [F.desc("loaded_at")])
 
 
-def latest_lines_by_file(rows: DataFrame) -> DataFrame:
+def latest_lines_by_file(rows: DataFrame, task_lines: int = TASK_LINES) -> DataFrame:
     """:func:`latest_lines`, dealt to tasks as a table partitioned by file is written.
 
     Lines travel once, in blocks of neighbours: a small file is one block and a large one
-    is spread over several tasks.
+    is spread over several tasks. There are as many tasks as it takes to sort in memory.
     """
-    blocks = rows.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES)).repartition("source_file", "_block")
-    return latest_per_key(blocks, ("source_file", "_block", "line_no"), [F.desc("loaded_at")]).drop("_block")
+    blocks = rows.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES))
+    tasks = -(-rows.count() // task_lines)
+    enough = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = blocks.repartition(*([] if enough else [tasks]), "source_file", "_block")
+    return latest_per_key(dealt, ("source_file", "_block", "line_no"), [F.desc("loaded_at")]).drop("_block")
 
 
 def beneficiary_ingest(beneficiaries: DataFrame) -> DataFrame:

@@ -124,6 +124,14 @@ def test_lines_written_by_file_are_shuffled_once(tables):
     assert _plan(latest_lines_by_file(tables.beneficiaries)).count("Exchange hashpartitioning") == 1
 
 
+def test_more_lines_are_sorted_by_more_tasks(tables):
+    from tally.plans.ingest import latest_lines_by_file
+
+    rows = tables.beneficiaries
+    tasks = -(-rows.count() // 100)
+    assert re.search(rf"hashpartitioning\(source_file#\d+, _block#\d+L?, {tasks}\)", _plan(latest_lines_by_file(rows, task_lines=100)))
+
+
 def test_file_inventory_keeps_no_row_for_every_line(tables):
     from tally.plans.files import file_inventory
 
