@@ -19,7 +19,7 @@ from tally.functions.dates import month_end, strict_date
 from tally.functions.values import SEX_CODES
 from tally.operators.aggregates import latest_per_key
 from tally.operators.joins import lookup_join
-from tally.operators.lineage import checkpoint_dir, work_path
+from tally.operators.lineage import checkpoint_dir, materialize, work_path
 from tally.sources.tables import TableFolder
 
 LINE_KEY = ("source_file", "line_no")
@@ -65,6 +65,19 @@ def latest_lines(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, LINE_KEY, [F.desc("loaded_at")])
 
 
+def standing_copies(rows: DataFrame) -> DataFrame:
+    """The rows of :func:`latest_lines`, but with all identical copies of a line.
+
+    For reports that repeats don't change. Only a file loaded at several times can hold
+    replaced lines, so the lines of all others are neither sorted nor moved.
+    """
+    complete = (F.count("loaded_at") == F.count("*")) & (F.count("line_no") == F.count("*"))
+    loads = rows.groupBy("source_file").agg(((F.min("loaded_at") == F.max("loaded_at")) & complete).alias("once"))
+    once = materialize(loads.where("once AND source_file IS NOT NULL").select("source_file"))
+    reloaded = latest_lines(lookup_join(rows, once, "source_file", "left_anti"))
+    return lookup_join(rows, once, "source_file", "left_semi").unionByName(reloaded)
+
+
 def latest_lines_by_file(rows: DataFrame, task_lines: int = TASK_LINES) -> DataFrame:
     """:func:`latest_lines`, dealt to tasks as a table partitioned by file is written.
 

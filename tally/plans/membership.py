@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tally.functions.dates import lenient_date, month_end, month_number, month_of_number
 from tally.functions.values import normalized_sex, trimmed
 from tally.operators.joins import lookup_join
-from tally.plans.ingest import latest_lines
+from tally.plans.ingest import latest_lines, standing_copies
 from tally.plans.regions import with_clean_state
 from tally.sources.tables import TableFolder
 
@@ -127,7 +127,7 @@ def person_master(beneficiaries: DataFrame, state_regions: DataFrame, municipali
     Usable are a sex of F or M, a real birth date up to the end of the line's month,
     a known state and a known city; blanks around them and the case of codes don't matter.
     """
-    lines = latest_lines(
+    lines = standing_copies(
         beneficiaries.select(
             "source_file", "line_no", "loaded_at", "ref_month", "ID_BENEFICIARIO",
             "TP_SITUACAO", "TP_SEXO", "DT_NASCIMENTO", "SG_UF", "CD_MUNICIPIO",
@@ -135,12 +135,12 @@ def person_master(beneficiaries: DataFrame, state_regions: DataFrame, municipali
     )
     cities = municipalities.select(F.col("CD_MUNICIPIO").alias("_city")).distinct()
     known = with_clean_state(lookup_join(lines, cities, lines["CD_MUNICIPIO"] == cities["_city"]), state_regions)
-    born = lenient_date(trimmed("DT_NASCIMENTO"))
+    known = known.withColumn("_born", lenient_date(trimmed("DT_NASCIMENTO")))
     line = F.struct(
         month_number("ref_month").alias("month"),
         F.coalesce(F.col("TP_SITUACAO") == ACTIVE, F.lit(False)).alias("active"),
         normalized_sex("TP_SEXO").alias("sex"),
-        F.when(born <= month_end("ref_month"), born).alias("birth_date"),
+        F.when(F.col("_born") <= month_end("ref_month"), F.col("_born")).alias("birth_date"),
         F.col("SG_UF_CLEAN").alias("SG_UF"),
         F.col("_city").alias("CD_MUNICIPIO"),
     )

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tally.plans import coverage, files, membership, quality
+from tally.plans.ingest import standing_copies
 
 SCHEMA = (
     "source_file string, line_no long, loaded_at timestamp, ref_month string, ID_BENEFICIARIO string, CD_OPERADORA long, "
@@ -71,6 +72,16 @@ def test_person_master_settles_each_attribute_on_its_own(spark):
     ]
 
 
+def test_only_files_loaded_again_are_searched_for_replaced_lines(spark):
+    again = {"source_file": "again", "line_no": 1}
+    rows = extract(spark, [
+        ("a", "202101", {"source_file": "once"}), ("a", "202101", {"source_file": "once", "line_no": 0}),
+        ("b", "202101", again), ("c", "202101", again | {"loaded_at": dt.datetime(2021, 6, 1)}), ("d", "202101", {"source_file": None}),
+    ])
+    standing = standing_copies(rows.select("source_file", "line_no", "loaded_at", "ID_BENEFICIARIO"))
+    assert [row[3] for row in sorted(standing.collect(), key=lambda row: row[3])] == ["a", "a", "c", "d"]
+
+
 def test_suspicious_extracts_at_and_beyond_the_factor(spark):
     regions = spark.createDataFrame([("SP", "Sudeste")], "SG_UF string, REGIAO string")
     months = {"202011": 2, "202012": 4, "202101": 9, "202103": 4, "202104": 2, "202105": 1}
