@@ -3,13 +3,16 @@
 Two sets that are similar enough differ in at most H shingles, H depending on
 their sizes. Shingles are dealt by hash into segments, more than H of them, so two
 similar sets agree in some segments whole. Segments are indexed by the hash of
-their content. For sets of some hundred shingles that is all; for small sets,
-whose segments would often be empty or hold one shingle, a cost estimate chooses
-half as many segments, indexed together with every subset that lacks one shingle:
-each such segment also bears one difference.
+their content. For small sets, whose segments would often be empty or hold one
+shingle, a cost estimate chooses half as many segments, indexed together with every
+subset that lacks one shingle: each such segment also bears one difference.
 
-A pair must agree in many segments, not just one, so a set stays a candidate only
-if enough of its segments occur elsewhere, and can do without its most frequent ones.
+Sets of more than some hundred shingles are indexed by their least shingles instead,
+each alone. Similar sets share many of these, and one list serves partners of every
+size, where segments have to be indexed anew for each band of sizes.
+
+A pair must agree in many segments or shingles, not just one, so a set stays a candidate
+only if enough of them occur elsewhere, and can do without its most frequent ones.
 Candidates that share one of the others form families, and the sets of a family are
 compared exactly, in blocks: first with one block of the family, then only where they
 are not connected yet. A family, even one that holds a third of all documents, is thus
@@ -40,6 +43,12 @@ LINK_PERCENT = 80
 BAND_RATIO = 1.25
 SPARE_SEGMENTS = 0.25
 WEAK_SEGMENT_COST = 8
+# Sets in bands beyond this size are indexed by their least shingles.
+SEGMENTED_SHINGLES = 128
+LEAST_SHARED = 16
+SHARED_PART = 0.2
+# Shingles whose signatures a task sorts, about 250 MB.
+TASK_SHINGLES = 4_000_000
 BLOCK_SETS = 512
 SLICE_SHINGLES = 8192
 # Signatures keep 48 bits: a chance match only adds a candidate.
@@ -95,15 +104,35 @@ def allocation(top: int) -> tuple[int, bool]:
     return (halved, True) if subsets else (whole, False)
 
 
+def shared_least(size: int) -> int:
+    """How many of their least shingles similar sets must share, if the smaller one has ``size``."""
+    return min(-(-4 * size // 5), LEAST_SHARED + int(SHARED_PART * size))
+
+
+def least_shingles(items: np.ndarray) -> tuple[int, np.ndarray]:
+    """The signatures of a set's least shingles, and how many of them any similar set has too.
+
+    Similar sets have at least four fifths of either in common. A set can thus lack a fifth
+    of its shingles in the other, and indexes that many more than the two must share.
+    """
+    common = -(-4 * len(items) // 5)
+    indexed = items[: len(items) - common + shared_least(len(items))] >> SIGNATURE_BITS
+    found = np.unique(indexed)
+    return max(1, shared_least(common) - (len(indexed) - len(found))), found
+
+
 def signatures(items: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """Band, number of segments that must be found elsewhere, and signatures, for each band of partners.
 
     A pair meets in the band of its smaller set, so a set is indexed for its own
-    band and for those of smaller partners.
+    band and for those of smaller partners. All bands of large sets are one.
     """
     n, tops = len(items), band_tops()
     for band in range(np.searchsorted(tops, -(-4 * n // 5)), np.searchsorted(tops, n) + 1):
         top = int(tops[band])
+        if top > SEGMENTED_SHINGLES:
+            yield int(np.searchsorted(tops, SEGMENTED_SHINGLES, "right")), *least_shingles(items)
+            return
         count, subsets = allocation(top)
         most_differences = min(n // 4 if n <= top else (top + n) // 9, top // 4)
         segment = (scramble(items ^ np.uint64(band + 1)) >> np.uint64(11)) % np.uint64(count)
@@ -163,10 +192,17 @@ def index_segments(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(give_back(run), "signature long, node long, band int, needed int")
 
 
+def dealt(index: DataFrame, n_shingles: int) -> DataFrame:
+    """``index`` in as many tasks as it takes to sort the signatures of ``n_shingles`` in memory, by signature."""
+    tasks = -(-n_shingles // TASK_SHINGLES)
+    enough = tasks <= int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return index if enough else index.repartition(tasks, "signature")
+
+
 def families(index: DataFrame) -> DataFrame:
     """``node`` and ``root`` of all sets that may have a similar one.
 
-    Similar sets share at least ``needed`` segments, so they still share one when each leaves
+    Similar sets share at least ``needed`` signatures, so they still share one when each leaves
     out all but one of that number, the most frequent first. Passages that many unrelated
     texts quote are left out that way and do not chain them into one family.
     """
@@ -291,7 +327,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     named = stage(set_names(rows), "set-names")
-    members = families(index_segments(rows))
+    n_shingles = named.agg(F.sum("n_shingles")).first()[0] or 0
+    members = families(dealt(index_segments(rows), n_shingles))
     classes = stage(connected_components(verified_links(rows, members)), "set-classes")
     classed = named.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     roots = stage(classed.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id")), "set-roots")

@@ -7,6 +7,8 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tally.llm import set_join
 from tally.llm.exact_dedup import deduplicate
@@ -149,6 +151,30 @@ def test_similar_short_sets_find_each_other_without_help_from_others():
             assert any(n >= max(own[band][0], other[band][0]) for band, n in shared.items())
 
 
+def test_similar_long_sets_find_each_other_with_few_signatures():
+    """Pairs at the limit of similarity, around and beyond the size from which single shingles are indexed."""
+    random = np.random.default_rng(3)
+    for union in (*range(120, 170), 330, 700, 3000):
+        common = -(-80 * union // 100)
+        for extra in {0, (union - common) // 2, union - common}:
+            items = random.integers(0, 1 << 63, union).astype(np.uint64) << np.uint64(1)
+            pair = np.unique(items[: common + extra]), np.unique(np.concatenate([items[:common], items[common + extra :]]))
+            own, other = ({band: (needed, {*found.tolist()}) for band, needed, found in signatures(part)} for part in pair)
+            assert any(len(own[band][1] & other[band][1]) >= max(own[band][0], other[band][0]) for band in own.keys() & other.keys())
+    assert sum(len(found) for _, _, found in signatures(np.unique(items))) < len(items) / 2
+
+
+def test_a_large_index_is_sorted_in_more_tasks_than_shuffles_have(spark, monkeypatch):
+    index = spark.range(1000).select(F.col("id").alias("signature"))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(set_join, "TASK_SHINGLES", 10)
+    assert set_join.dealt(index, 10 * usual) is index
+    tasks = set_join.dealt(index, 10 * usual + 1)
+    assert tasks.rdd.getNumPartitions() == usual + 1
+    ranked = tasks.withColumn("n", F.count("*").over(Window.partitionBy("signature")))
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_passages_of_earlier_documents_are_removed(spark):
     rows, first = all_rows(), {}
     last = float("inf")
