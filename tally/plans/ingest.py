@@ -78,6 +78,16 @@ def standing_copies(rows: DataFrame) -> DataFrame:
     return lookup_join(rows, once, "source_file", "left_semi").unionByName(reloaded)
 
 
+def sorting_tasks(lines: int, direct: int, task_lines: int = TASK_LINES) -> int:
+    """How many tasks ``lines`` are dealt to for sorting.
+
+    For up to ``direct`` tasks Spark writes lines out as it reads them. For more, each reading task
+    first holds all its lines, and writes them twice if they don't fit. So tasks get up to four
+    times as many lines before there are more of them than that.
+    """
+    return max(1, min(-(-lines // task_lines), direct), -(-lines // (4 * task_lines)))
+
+
 def latest_lines_by_file(rows: DataFrame, task_lines: int = TASK_LINES) -> DataFrame:
     """:func:`latest_lines`, dealt to tasks as a table partitioned by file is written.
 
@@ -85,8 +95,10 @@ def latest_lines_by_file(rows: DataFrame, task_lines: int = TASK_LINES) -> DataF
     is spread over several tasks. There are as many tasks as it takes to sort in memory.
     """
     blocks = rows.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES))
-    tasks = -(-rows.count() // task_lines)
-    enough = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    direct = int(conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = sorting_tasks(rows.count(), direct, task_lines)
+    enough = tasks <= int(conf.get("spark.sql.shuffle.partitions")) <= direct
     dealt = blocks.repartition(*([] if enough else [tasks]), "source_file", "_block")
     return latest_per_key(dealt, ("source_file", "_block", "line_no"), [F.desc("loaded_at")]).drop("_block")
 
@@ -164,6 +176,7 @@ def merge_lines(spark: SparkSession, table_path: str, batch: DataFrame) -> DataF
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy("source_file")
         .parquet(table_path)
     )

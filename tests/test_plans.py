@@ -132,6 +132,15 @@ def test_more_lines_are_sorted_by_more_tasks(tables):
     assert re.search(rf"hashpartitioning\(source_file#\d+, _block#\d+L?, {tasks}\)", _plan(latest_lines_by_file(rows, task_lines=100)))
 
 
+def test_many_lines_go_to_no_more_tasks_than_are_written_to_directly(spark):
+    from tally.plans.ingest import latest_lines_by_file
+
+    lines = spark.range(5000).selectExpr("concat(id % 3, '.csv') AS source_file", "id AS line_no", "now() AS loaded_at")
+    assert re.search(r"hashpartitioning\(source_file#\d+, _block#\d+L?, 200\)", _plan(latest_lines_by_file(lines, task_lines=10)))
+    # Tasks four times as large would not do here, so there have to be more of them.
+    assert re.search(r"hashpartitioning\(source_file#\d+, _block#\d+L?, 250\)", _plan(latest_lines_by_file(lines, task_lines=5)))
+
+
 def test_file_inventory_keeps_no_row_for_every_line(tables):
     from tally.plans.files import file_inventory
 
